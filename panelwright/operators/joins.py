@@ -1,0 +1,18 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Small dimension tables (indicator catalog, run list) are broadcast only when
+# a count proves them under this many rows; above it the join is left to the
+# planner (sort-merge, or a broadcast chosen by adaptive execution at runtime
+# from measured sizes).
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def bounded_broadcast(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` if it holds at most ``limit_rows`` rows, else ``df`` unchanged."""
+    n = df.limit(limit_rows + 1).count()
+    return F.broadcast(df) if n <= limit_rows else df
