@@ -49,6 +49,19 @@ _NODE_FIELDS = [
 ]
 
 
+def _spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition rows by the group keys into a fixed number of tasks.
+
+    Fitting is CPU-bound while the shuffled bytes are tiny, so adaptive
+    execution would otherwise coalesce all groups into one or two tasks.  An
+    explicit partition count keeps every core busy; the grouped operator
+    then reuses this partitioning without another shuffle.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.sparkContext.defaultParallelism) * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *keys)
+
+
 def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
     return [df.schema[k] for k in keys]
 
@@ -83,7 +96,7 @@ def fit_models(
         return pd.DataFrame(out)
 
     cols = [*keys, period, "features", "label"]
-    return train.select(*cols).groupBy(*keys).applyInPandas(fit_group, schema)
+    return _spread(train.select(*cols), keys).groupBy(*keys).applyInPandas(fit_group, schema)
 
 
 def _forest_from_rows(models: pd.DataFrame) -> kernel.Forest:
@@ -126,8 +139,8 @@ def predict_with_models(
         out["prediction"] = pred
         return out
 
-    m = models.groupBy(*keys)
-    r = rows.select(*keys, period, "features", "label").groupBy(*keys)
+    m = _spread(models, keys).groupBy(*keys)
+    r = _spread(rows.select(*keys, period, "features", "label"), keys).groupBy(*keys)
     return m.cogroup(r).applyInPandas(score, schema)
 
 
@@ -161,7 +174,7 @@ def fit_and_predict(
         out["prediction"] = kernel.predict(f, _matrix(te["features"]))
         return out
 
-    return rows.select(*keys, period, role, "features", "label").groupBy(*keys).applyInPandas(run, schema)
+    return _spread(rows.select(*keys, period, role, "features", "label"), keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def feature_importances(models: DataFrame, feature_names: Sequence[str], keys: Sequence[str] = ("entity",)) -> DataFrame:

@@ -56,7 +56,7 @@ def filter_entities(df: DataFrame, entities: DataFrame, column: str = "entity_co
     A left-semi join never multiplies rows, however often an entity is listed.
     """
     ent = entities.select(F.col(entities.columns[0]).alias(column))
-    return df.join(ent, column, "left_semi")
+    return df.join(ent, column, "left_semi").select(*df.columns)
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str]) -> DataFrame:
