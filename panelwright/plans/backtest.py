@@ -92,7 +92,7 @@ def predict_holdout(model_table: DataFrame, split_rows: DataFrame) -> DataFrame:
 
 def write_models(spark: SparkSession, model_table: DataFrame, path: str) -> DataFrame:
     """Save the model table (one row per entity and tree) and read it back."""
-    model_table.write.mode("overwrite").parquet(path)
+    model_table.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -116,7 +116,7 @@ def forest_bench(
 
     model_table = write_models(spark, fit_holdout_models(ok_rows, n_trees, seed), f"{out_dir}/models")
     preds = predict_holdout(model_table, ok_rows)
-    preds.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    preds.write.parquet(f"{out_dir}/predictions")
     preds = spark.read.parquet(f"{out_dir}/predictions")
     scores = cross_validate(ok_rows, n_trees, seed)
 
@@ -129,5 +129,5 @@ def forest_bench(
             F.lit("too_short").alias("status"),
         )
     ).select("entity", "status", "n_train", "n_test", "cv_mean", "cv_std", "rmse_test", "r2_test")
-    out.write.mode("overwrite").parquet(f"{out_dir}/metrics")
+    out.write.parquet(f"{out_dir}/metrics")
     return spark.read.parquet(f"{out_dir}/metrics")

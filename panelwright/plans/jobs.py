@@ -3,7 +3,7 @@
 ``data_dir`` is a folder holding the input tables as ``<name>.parquet``.  Jobs
 that persist results (clean panel, feature table, metrics, model table,
 merged panel) write below the session's shared folder (see
-:func:`panelwright.session.work_path`) and return the written table read back,
+:func:`panelwright.session.fresh_path`) and return the written table read back,
 so the caller's action does not recompute the job.
 """
 
@@ -19,7 +19,7 @@ from panelwright.functions.parsing import parse_period as parse_period_col
 from panelwright.functions.parsing import parse_value as parse_value_col
 from panelwright.operators import align, features, fill, forecasts, metrics, panel, quality, records, reports, splits, vintage
 from panelwright.plans import pipelines as P
-from panelwright.session import fresh_path, work_path
+from panelwright.session import fresh_path
 from panelwright.sources import csv_files, pages as pg
 from panelwright.sources.tables import SCHEMAS, read_table
 
@@ -70,8 +70,8 @@ def project_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected or suspect bulk records, one reason each; written to their own table."""
     out = records.quarantine_bad_records(P.observations(spark, data_dir))
-    path = work_path(spark, "tables", "quarantine")
-    out.write.mode("overwrite").parquet(path)
+    path = fresh_path(spark, "tables", "quarantine")
+    out.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -87,8 +87,8 @@ def align_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_panel_from_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-indicator panel of each bulk run; written as the panel table."""
-    path = work_path(spark, "tables", "bulk_panel")
-    P.bulk_panel(spark, data_dir).write.mode("overwrite").parquet(path)
+    path = fresh_path(spark, "tables", "bulk_panel")
+    P.bulk_panel(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -122,11 +122,11 @@ def fetch_panel_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     their own table; the panel is written as the pages panel table.
     """
     pages = read_table(spark, data_dir, "response_pages")
-    pg.failed_requests(pages).write.mode("overwrite").parquet(work_path(spark, "tables", "failed_requests"))
+    pg.failed_requests(pages).write.parquet(fresh_path(spark, "tables", "failed_requests"))
     recs = pg.walked_records(pages)
     panel_df = align.align_first_records(recs, align.CORE_INDICATORS).select("run_id", "entity", "period", *P.CORE)
-    path = work_path(spark, "tables", "pages_panel")
-    panel_df.write.mode("overwrite").parquet(path)
+    path = fresh_path(spark, "tables", "pages_panel")
+    panel_df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -141,11 +141,11 @@ def fetch_command(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk records -> panel -> cut from 1991 -> filled -> lags and differences.
 
     Writes the filled panel as the clean table and the feature table, both as
-    headered CSV replacing earlier output; returns the feature table.
+    headered CSV into a new folder of this run; returns the feature table.
     """
     clean, feats = P.bulk_features(spark, data_dir)
-    clean_path = work_path(spark, "fetch", "clean_panel")
-    feat_path = work_path(spark, "fetch", "features")
+    base = fresh_path(spark, "fetch")
+    clean_path, feat_path = f"{base}/clean_panel", f"{base}/features"
     csv_files.write_csv(clean, clean_path)
     csv_files.write_csv(feats, feat_path)
     return csv_files.read_csv(spark, feat_path, feats.schema)
@@ -154,9 +154,9 @@ def fetch_command(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetch feature table written as CSV (twice: the second write replaces the first), read back."""
     _, feats = P.bulk_features(spark, data_dir)
-    path = work_path(spark, "csv_sink", "features")
-    csv_files.write_csv(feats, path)
+    path = fresh_path(spark, "csv_sink", "features")
     csv_files.write_csv(feats, path)
+    csv_files.write_csv(feats, path, replace=True)
     return csv_files.read_csv(spark, path, feats.schema)
 
 
@@ -201,8 +201,8 @@ def backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partner panel cut from 1991, filled forward then backward; written as the clean table."""
-    path = work_path(spark, "tables", "clean_panel")
-    P.partner_clean(spark, data_dir).write.mode("overwrite").parquet(path)
+    path = fresh_path(spark, "tables", "clean_panel")
+    P.partner_clean(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -218,8 +218,8 @@ def diff_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def make_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's feature table; written as the feature table."""
-    path = work_path(spark, "tables", "features")
-    P.partner_features(spark, data_dir).write.mode("overwrite").parquet(path)
+    path = fresh_path(spark, "tables", "features")
+    P.partner_features(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -354,7 +354,7 @@ def panel_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every bulk run into the persistent current panel and return it."""
     from panelwright.plans.merge import merge_runs_into_panel
 
-    table = work_path(spark, "tables", "current_panel")
+    table = fresh_path(spark, "tables", "current_panel")
     return merge_runs_into_panel(spark, table, P.per_run_first(spark, data_dir), read_table(spark, data_dir, "fetch_runs"))
 
 
@@ -435,7 +435,7 @@ def model_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save one forest per entity; returns the saved model table read back."""
     from panelwright.plans.backtest import fit_holdout_models, write_models
 
-    return write_models(spark, fit_holdout_models(P.partner_splits(spark, data_dir)), work_path(spark, "tables", "models"))
+    return write_models(spark, fit_holdout_models(P.partner_splits(spark, data_dir)), fresh_path(spark, "tables", "models"))
 
 
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,8 +444,8 @@ def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
     split_rows = P.partner_splits(spark, data_dir)
     models_df = backtest.write_models(spark, backtest.fit_holdout_models(split_rows), fresh_path(spark, "predict_holdout", "models"))
-    path = work_path(spark, "tables", "predictions")
-    backtest.predict_holdout(models_df, split_rows).write.mode("overwrite").parquet(path)
+    path = fresh_path(spark, "tables", "predictions")
+    backtest.predict_holdout(models_df, split_rows).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -482,27 +482,25 @@ def bench_command(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from panelwright.plans.backtest import forest_bench
 
-    return forest_bench(spark, P.partner_features(spark, data_dir), work_path(spark, "bench"))
+    return forest_bench(spark, P.partner_features(spark, data_dir), fresh_path(spark, "bench"))
 
 
 def report_command(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report step: checks that the clean panel, feature table and bench metrics exist,
     then renders the entity list and one accuracy line per entity.
 
-    Missing inputs are produced first by the fetch-side jobs over the partner
-    panel and by the forest benchmark.
+    The three inputs are produced first in a new folder of this run: the
+    partner panel's clean and feature tables as CSV, and the forest benchmark.
     """
+    from panelwright.plans.backtest import forest_bench
     from panelwright.plans.report import render_report
 
-    clean_path = work_path(spark, "report", "clean_panel")
-    feat_path = work_path(spark, "report", "features")
-    bench_dir = work_path(spark, "bench")
+    base = fresh_path(spark, "report")
+    clean_path, feat_path, bench_dir = f"{base}/clean_panel", f"{base}/features", f"{base}/bench"
+    feats = P.partner_features(spark, data_dir)
     csv_files.write_csv(P.partner_clean(spark, data_dir), clean_path)
-    csv_files.write_csv(P.partner_features(spark, data_dir), feat_path)
-    from panelwright.plans.merge import path_exists
-
-    if not path_exists(spark, f"{bench_dir}/metrics/_SUCCESS"):
-        bench_command(spark, data_dir)
+    csv_files.write_csv(feats, feat_path)
+    forest_bench(spark, feats, bench_dir)
     return render_report(spark, clean_path, feat_path, f"{bench_dir}/metrics")
 
 

@@ -10,6 +10,8 @@ order or grouping yields the same table as merging all at once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,27 +27,47 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Committed version numbers of ``table`` in ascending order."""
+def _version_folders(spark: SparkSession, table: str) -> list[tuple[int, str, bool]]:
+    """(version, folder name, committed) of every version folder of ``table``."""
     if not path_exists(spark, table):
         return []
     fs, root = _fs(spark, table)
     out = []
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit() and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[1:]))
+        number = name[1:].split("-", 1)[0]
+        if name.startswith("v") and number.isdigit():
+            out.append((int(number), name, bool(fs.exists(st.getPath().suffix("/_SUCCESS")))))
     return sorted(out)
 
 
-def version_path(table: str, version: int) -> str:
-    return f"{table.rstrip('/')}/v{version:0{_VERSION_WIDTH}d}"
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Committed version numbers of ``table`` in ascending order."""
+    return sorted({v for v, _, ok in _version_folders(spark, table) if ok})
+
+
+def version_path(spark: SparkSession, table: str, version: int) -> str:
+    """Folder of a committed ``version``: any committed attempt (attempts hold equal rows)."""
+    names = [name for v, name, ok in _version_folders(spark, table) if ok and v == version]
+    if not names:
+        raise FileNotFoundError(f"{table} v{version}")
+    return f"{table.rstrip('/')}/{names[0]}"
+
+
+def new_version_path(table: str, version: int) -> str:
+    """A never-used folder for one write attempt of ``version``.
+
+    Each attempt gets its own folder, so a retried write never has to remove
+    what an earlier, interrupted attempt left behind; readers only see
+    attempts that finished (``_SUCCESS``).
+    """
+    return f"{table.rstrip('/')}/v{version:0{_VERSION_WIDTH}d}-{uuid.uuid4().hex}"
 
 
 def read_panel_table(spark: SparkSession, table: str) -> DataFrame | None:
     """Latest committed version with its rank column, or None for a new table."""
     versions = committed_versions(spark, table)
-    return spark.read.parquet(version_path(table, versions[-1])) if versions else None
+    return spark.read.parquet(version_path(spark, table, versions[-1])) if versions else None
 
 
 def merge_runs_into_panel(spark: SparkSession, table: str, per_run: DataFrame, runs: DataFrame) -> DataFrame:
@@ -56,6 +78,6 @@ def merge_runs_into_panel(spark: SparkSession, table: str, per_run: DataFrame, r
         ranked = current.select(*vintage.PANEL_KEY, "value", "run_id", "rank").unionByName(ranked)
     merged = vintage.latest_run_wins(ranked, keep_rank=True)
     versions = committed_versions(spark, table)
-    target = version_path(table, (versions[-1] + 1) if versions else 1)
-    merged.write.mode("overwrite").parquet(target)
+    target = new_version_path(table, (versions[-1] + 1) if versions else 1)
+    merged.write.parquet(target)
     return spark.read.parquet(target).select(*vintage.PANEL_KEY, "value", "run_id")

@@ -2,9 +2,10 @@
 
 Reading always uses a declared schema; columns are matched to the header
 *names*, not positions, and a missing path or a file without the expected
-header is an error rather than an empty or shifted result.  Writing replaces
-the target folder, writes a header line, no row-number column, null as an
-empty field, and doubles in a form that reads back to the same value.
+header is an error rather than an empty or shifted result.  Writing goes to a
+new folder (or, on request, replaces one the caller made in the same run), with
+a header line, no row-number column, null as an empty field, and doubles in a
+form that reads back to the same value.
 """
 
 from __future__ import annotations
@@ -46,8 +47,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return df.select(*[F.when(~F.isnan(f.name), F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.DoubleType) else F.col(f.name) for f in schema.fields])
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headered CSV, replacing the folder's earlier content."""
+def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write ``df`` as headered CSV into the folder ``path``.
+
+    By default the folder must not exist yet.  ``replace=True`` swaps out the
+    folder's earlier content; pass it only for a folder the caller itself
+    created earlier in the same run.
+    """
     out = df.select(
         *[
             F.when(F.isnan(f.name), F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
@@ -56,7 +62,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         ]
     )
     (
-        out.write.mode("overwrite")
+        out.write.mode("overwrite" if replace else "errorifexists")
         .option("header", "true")
         .option("nullValue", "")
         .option("emptyValue", "")

@@ -97,9 +97,10 @@ def run_to_table(query_df: DataFrame, checkpoint: str, table: str, key: list[str
 
     The table is versioned (see :mod:`panelwright.plans.merge`): each batch
     writes a new version holding the previous rows not in the batch plus the
-    batch's rows.  A batch re-run after a failure rewrites the same content.
+    batch's rows.  A batch re-run after a failure writes the same content to a
+    fresh attempt folder; a batch whose version is already committed is skipped.
     """
-    from panelwright.plans.merge import committed_versions, version_path
+    from panelwright.plans.merge import committed_versions, new_version_path, version_path
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -107,11 +108,11 @@ def run_to_table(query_df: DataFrame, checkpoint: str, table: str, key: list[str
         if versions and versions[-1] >= batch_id + 1:
             return
         if versions:
-            prev = spark.read.parquet(version_path(table, versions[-1]))
+            prev = spark.read.parquet(version_path(spark, table, versions[-1]))
             merged = prev.join(batch.select(*key), key, "left_anti").unionByName(batch)
         else:
             merged = batch
-        merged.write.mode("overwrite").parquet(version_path(table, batch_id + 1))
+        merged.write.parquet(new_version_path(table, batch_id + 1))
 
     writer = query_df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(upsert)
     if available_now:
@@ -133,4 +134,4 @@ def latest_table(spark: SparkSession, table: str) -> DataFrame:
     versions = committed_versions(spark, table)
     if not versions:
         raise FileNotFoundError(table)
-    return spark.read.parquet(version_path(table, versions[-1]))
+    return spark.read.parquet(version_path(spark, table, versions[-1]))
