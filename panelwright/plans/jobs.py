@@ -92,6 +92,15 @@ def fetch_panel_from_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-indicator panel of every download run, whether it landed as bulk records or as pages.
+
+    A run is either bulk or api, so the two panels never share a run and are
+    stacked as they are.
+    """
+    return fetch_panel_from_bulk(spark, data_dir).unionByName(fetch_panel_from_pages(spark, data_dir))
+
+
 def request_grid(spark: SparkSession, data_dir: str, base_url: str = "https://api.example.invalid/v2") -> DataFrame:
     """Every run's requests: distinct entity x distinct indicator, with the first-page address."""
     runs = read_table(spark, data_dir, "fetch_runs")
@@ -332,6 +341,11 @@ def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.forecaster_rmse(report_actual_vs_predicted(spark, data_dir))
 
 
+def r2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficient of determination of each forecaster's latest forecasts, per entity and indicator."""
+    return forecasts.forecaster_r2(report_actual_vs_predicted(spark, data_dir))
+
+
 def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     actuals = forecasts.actuals_long(P.partner_panel(spark, data_dir))
     return forecasts.error_by_horizon(read_table(spark, data_dir, "forecasts"), actuals)
