@@ -289,30 +289,37 @@ def constant_run_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def report_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean partner series in long form, one row per entity, indicator and year, for plotting."""
     return reports.report_series(P.partner_clean(spark, data_dir))
 
 
 def report_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inflation against growth per entity and year, the points of the scatter report."""
     return reports.report_pairs(P.partner_clean(spark, data_dir))
 
 
 def distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entities present in the clean partner panel, sorted, for the report's entity list."""
     return reports.distinct_entities(P.partner_clean(spark, data_dir))
 
 
 def sort_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean partner panel ordered by entity and year, with its row number."""
     return reports.sort_panel(P.partner_clean(spark, data_dir))
 
 
 def top_inflation_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five entities with the highest inflation in each year (a top-k report)."""
     return reports.top_inflation_per_period(P.partner_clean(spark, data_dir))
 
 
 def period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: how many entities carry each indicator in the clean partner panel."""
     return reports.period_coverage(P.partner_clean(spark, data_dir))
 
 
 def period_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean partner panel cut into one frame per year, for the animated report."""
     return reports.period_frames(P.partner_clean(spark, data_dir))
 
 
@@ -330,14 +337,17 @@ def _latest_and_actuals(spark: SparkSession, data_dir: str):
 
 
 def latest_forecast_per_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forecaster's most recently issued usable forecast per entity, indicator and target year."""
     return forecasts.latest_forecast_per_target(read_table(spark, data_dir, "forecasts"))
 
 
 def report_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest forecasts paired with the first-delivered actual value of their target year."""
     return forecasts.actual_vs_predicted(*_latest_and_actuals(spark, data_dir))
 
 
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root mean squared error of each forecaster's latest forecasts, per entity and indicator."""
     return forecasts.forecaster_rmse(report_actual_vs_predicted(spark, data_dir))
 
 
@@ -347,17 +357,20 @@ def r2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast error statistics by years between issue and target, per forecaster and indicator."""
     actuals = forecasts.actuals_long(P.partner_panel(spark, data_dir))
     return forecasts.error_by_horizon(read_table(spark, data_dir, "forecasts"), actuals)
 
 
 def report_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled RMSE per forecaster and indicator, ranked from most to least accurate."""
     return forecasts.pooled_rmse_ranked(report_actual_vs_predicted(spark, data_dir)).select(
         "forecaster", "indicator", "n", "rmse", "rank"
     )
 
 
 def forecaster_skill_vs_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forecaster's RMSE against the persistence forecast's on the same targets."""
     pairs = report_actual_vs_predicted(spark, data_dir)
     return forecasts.skill_vs_persistence(pairs, P.partner_panel(spark, data_dir))
 
@@ -390,10 +403,12 @@ def panel_as_of(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF_DEFA
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each entity, indicator and year changed across the bulk runs that carried it."""
     return vintage.revision_history(P.per_run_first(spark, data_dir), read_table(spark, data_dir, "fetch_runs"))
 
 
 def coverage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series of the current panel: first and last year, years present and missing inside the span."""
     return quality.coverage_matrix(current_panel(spark, data_dir))
 
 
@@ -416,11 +431,13 @@ def approx_reporting_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bulk run: records landed, accepted, quarantined by reason and landed late."""
     obs = P.observations(spark, data_dir)
     return quality.bulk_run_summary(read_table(spark, data_dir, "fetch_runs"), records.classify_records(obs), obs)
 
 
 def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entity codes used by the tables but absent from the entity register, with where they occur."""
     sources = {
         "observations": quality.observation_codes(P.observations(spark, data_dir)),
         "wide_panel": P.partner_raw(spark, data_dir).select(F.col("entity_code").alias("code")),
