@@ -18,6 +18,7 @@ from panelwright.functions.codes import key_code, request_code_of
 from panelwright.functions.parsing import parse_period as parse_period_col
 from panelwright.functions.parsing import parse_value as parse_value_col
 from panelwright.operators import align, features, fill, forecasts, metrics, panel, quality, records, reports, splits, vintage
+from panelwright.operators.joins import bounded_broadcast
 from panelwright.plans import pipelines as P
 from panelwright.session import fresh_path
 from panelwright.sources import csv_files, pages as pg
@@ -127,12 +128,18 @@ def page_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_panel_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-indicator panel of each api run from the replayed pages.
 
-    Failed requests (a needed page without a valid response) are written to
-    their own table; the panel is written as the pages panel table.
+    The walk runs once on small per-page rows (ids and counters) and is
+    written; failed requests (a needed page without a valid response) come
+    from it and go to their own table, and the ids of the read pages fetch
+    their bodies back -- broadcast when the written id list is small, so no
+    body is shuffled.  The panel is written as the pages panel table.
     """
     pages = read_table(spark, data_dir, "response_pages")
-    pg.failed_requests(pages).write.parquet(fresh_path(spark, "tables", "failed_requests"))
-    recs = pg.walked_records(pages)
+    walk_path = fresh_path(spark, "tables", "page_walk")
+    pg.walk_requests(pg.response_meta(pages)).write.parquet(walk_path)
+    walked = spark.read.parquet(walk_path)
+    pg.failed_requests(pages, walked).write.parquet(fresh_path(spark, "tables", "failed_requests"))
+    recs = pg.walked_records(pages, bounded_broadcast(pg.read_page_ids(walked)))
     panel_df = align.align_first_records(recs, align.CORE_INDICATORS).select("run_id", "entity", "period", *P.CORE)
     path = fresh_path(spark, "tables", "pages_panel")
     panel_df.write.parquet(path)

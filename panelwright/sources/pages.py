@@ -89,16 +89,35 @@ def with_meta(df: DataFrame) -> DataFrame:
     )
 
 
+def _best_attempt(parsed: DataFrame) -> DataFrame:
+    """Keep each page's highest valid attempt.
+
+    Invalid attempts are ranked last rather than filtered out first: a filter
+    on the parsed body would be pushed below the parse into the scan and parse
+    every body twice.  Attempts per page are few (at most three), and the
+    top-1 limit is applied before the shuffle, so the window is tiny.
+    """
+    w = Window.partitionBy(*PAGE_KEY).orderBy(
+        F.col("is_valid").desc(), F.col("attempt").desc(), F.col("page_id").desc()
+    )
+    return parsed.withColumn("_rk", F.row_number().over(w)).where((F.col("_rk") == 1) & F.col("is_valid")).drop("_rk")
+
+
 def page_responses(pages: DataFrame) -> DataFrame:
     """One row per page that has a response: its highest valid attempt.
 
     Output keeps the page columns plus ``doc``, ``meta_shape`` and counters.
-    Attempts per page are few (at most three), so the window is tiny.
     """
-    valid = with_parsed_body(pages).where("is_valid")
-    w = Window.partitionBy(*PAGE_KEY).orderBy(F.col("attempt").desc(), F.col("page_id").desc())
-    best = valid.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).drop("_rk")
-    return with_meta(best)
+    return _best_attempt(with_meta(with_parsed_body(pages)))
+
+
+def response_meta(pages: DataFrame) -> DataFrame:
+    """:func:`page_responses` without the body or document: small rows of ids and counters.
+
+    Choosing attempts and walking requests needs only these, so the bodies
+    never travel through those shuffles.
+    """
+    return _best_attempt(with_meta(with_parsed_body(pages)).drop("doc", "body"))
 
 
 def require_valid(pages: DataFrame) -> DataFrame:
@@ -140,30 +159,49 @@ def walk_requests(responses: DataFrame, request_key: list[str] | None = None) ->
     )
 
 
-def request_status(pages: DataFrame, request_key: list[str] | None = None) -> DataFrame:
+def request_status(
+    pages: DataFrame, request_key: list[str] | None = None, walked: DataFrame | None = None
+) -> DataFrame:
     """One row per request seen in ``pages``: ``request_ok`` and pages needed.
 
-    Requests with no response at all are failed too.
+    Requests with no response at all are failed too.  ``walked`` may pass in
+    an already computed :func:`walk_requests` result over the same key.
     """
     key = request_key or REQUEST_KEY
     seen = pages.select(*key).distinct()
-    walked = walk_requests(page_responses(pages), key).groupBy(*key).agg(
+    walked = walked if walked is not None else walk_requests(response_meta(pages), key)
+    done = walked.groupBy(*key).agg(
         F.max(F.col("request_ok").cast("int")).alias("_ok"), F.first("last_page", ignorenulls=True).alias("last_page")
     )
-    return seen.join(walked, key, "left").select(
+    return seen.join(done, key, "left").select(
         *key, F.coalesce(F.col("_ok") == 1, F.lit(False)).alias("request_ok"), "last_page"
     )
 
 
-def failed_requests(pages: DataFrame) -> DataFrame:
-    """Requests whose walk cannot complete; they yield no records."""
-    return request_status(pages).where(~F.col("request_ok")).select(*REQUEST_KEY)
+def failed_requests(pages: DataFrame, walked: DataFrame | None = None) -> DataFrame:
+    """Requests whose walk cannot complete (a needed page lacks a valid response)."""
+    return request_status(pages, walked=walked).where(~F.col("request_ok")).select(*REQUEST_KEY)
+
+
+def read_page_ids(walked: DataFrame) -> DataFrame:
+    """``page_id`` of every page read by a successful walk, with its request and page number."""
+    return walked.where("is_read").select(*REQUEST_KEY, "page", "page_id")
+
+
+def read_bodies(pages: DataFrame, read_ids: DataFrame) -> DataFrame:
+    """The chosen response of every read page, fetched back by its unique ``page_id``.
+
+    Only the ids went through the walk; the bodies are joined here once.  A
+    caller that knows ``read_ids`` is small can pass it broadcast, and then no
+    body is shuffled at all.
+    """
+    return pages.select("page_id", "body").join(read_ids, "page_id").select(*REQUEST_KEY, "page", "page_id", "body")
 
 
-def replay(pages: DataFrame) -> DataFrame:
+def replay(pages: DataFrame, read_ids: DataFrame | None = None) -> DataFrame:
     """The pages read by every successful walk, with the chosen response."""
-    walked = walk_requests(page_responses(pages))
-    return walked.where("is_read").select(*REQUEST_KEY, "page", "page_id", "body")
+    ids = read_ids if read_ids is not None else read_page_ids(walk_requests(response_meta(pages)))
+    return read_bodies(pages, ids)
 
 
 def page_items(responses: DataFrame) -> DataFrame:
@@ -172,7 +210,9 @@ def page_items(responses: DataFrame) -> DataFrame:
     ``code``, ``date_text`` and ``value_text`` are the record's
     ``countryiso3code``, ``date`` and ``value`` as JSON text (strings as is,
     numbers as text, other types null); an item that is not an object gives a
-    row with all three null.
+    row with all three null.  Number text is the canonical decimal form of the
+    parsed value: plain decimals such as ``7.8073`` read back as written, but
+    trailing zeros are dropped (``2.50`` gives ``2.5``).
     """
     items = F.try_variant_get(F.col("doc"), "$[1]", "array<variant>")
     exploded = responses.select(*[c for c in responses.columns if c != "doc"], F.posexplode(items).alias("pos", "item"))
@@ -191,15 +231,15 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def walked_records(pages: DataFrame) -> DataFrame:
+def walked_records(pages: DataFrame, read_ids: DataFrame | None = None) -> DataFrame:
     """Records of the pages read by successful walks, typed and validated.
 
     A record counts when its code equals the requested entity exactly and its
     date is integer text; its value is numeric text or null.  ``arrival``
     orders records by (page, position).
     """
-    walked = walk_requests(page_responses(pages)).where("is_read")
-    recs = page_items(walked)
+    bodies = replay(pages, read_ids).withColumn("doc", F.try_parse_json("body")).drop("body")
+    recs = page_items(bodies)
     e = key_code("request_code")
     date_t = strip_ws("date_text")
     return recs.select(
@@ -238,8 +278,11 @@ __all__ = [
     "page_responses",
     "page_validation_report",
     "parse_pages",
+    "read_bodies",
+    "read_page_ids",
     "replay",
     "request_status",
+    "response_meta",
     "require_valid",
     "walk_requests",
     "walked_records",
