@@ -1,7 +1,8 @@
 """The current long panel across download runs, its vintages and revisions.
 
 Within a run, the first arrival per (entity, indicator, period) counts (see
-:mod:`panelwright.operators.records`).  Across runs the record of the most
+:mod:`panelwright.operators.records`); the current panel computes both steps
+in one aggregate.  Across runs the record of the most
 recently *started* run wins, ties to the larger run id; a run missing from the
 run register ranks before all others.  That ranking is a total order on runs,
 so merging is associative: merging runs one by one, in any order or batch
@@ -33,23 +34,32 @@ def with_run_rank(per_run: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def latest_run_wins(ranked: DataFrame, keep_rank: bool = False) -> DataFrame:
-    """One row per panel key: value and run of the highest-ranked run.
-
-    ``ranked`` holds one row per (run, key) with ``value`` and ``rank``.
+    """One row per panel key: the first arrival (smallest ``obs_id``) of the highest-ranked run.
+
+    ``ranked`` holds records with ``value``, ``run_id``, ``obs_id`` and
+    ``rank``: raw candidate records and per-run first records give the same
+    answer, because the ordering (run rank, then minus ``obs_id``) picks the
+    latest run first and its earliest arrival second.  It is one aggregate
+    that Spark combines map-side, so the panel costs a single shuffle on the
+    panel key and a hot key is collapsed in every task before it.  With
+    ``keep_rank`` the winner's ``rank`` and ``obs_id`` are kept, which makes
+    a later merge over stored rows plus new records exact.
     """
-    agg = ranked.groupBy(*PANEL_KEY).agg(
-        F.max_by(F.struct("value", "run_id"), "rank").alias("_w"),
-        F.max("rank").alias("rank"),
-    )
+    order = F.struct(F.col("rank").alias("rank"), (-F.col("obs_id")).alias("neg_obs"))
+    agg = ranked.groupBy(*PANEL_KEY).agg(F.max_by(F.struct("value", "run_id", "obs_id", "rank"), order).alias("_w"))
     cols = [*PANEL_KEY, F.col("_w.value").alias("value"), F.col("_w.run_id").alias("run_id")]
     if keep_rank:
-        cols.append("rank")
+        cols += [F.col("_w.obs_id").alias("obs_id"), F.col("_w.rank").alias("rank")]
     return agg.select(*cols)
 
 
-def panel_upsert_latest(per_run: DataFrame, runs: DataFrame) -> DataFrame:
-    """Current panel from per-run first records: ``entity, indicator_code, period, value, run_id``."""
-    return latest_run_wins(with_run_rank(per_run, runs))
+def panel_upsert_latest(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """Current panel: ``entity, indicator_code, period, value, run_id``.
+
+    ``records`` are candidate records or per-run first records (both carry
+    ``obs_id``).
+    """
+    return latest_run_wins(with_run_rank(records, runs))
 
 
 def runs_started_by(runs: DataFrame, as_of) -> DataFrame:

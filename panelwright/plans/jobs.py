@@ -389,12 +389,12 @@ def panel_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelwright.plans.merge import merge_runs_into_panel
 
     table = fresh_path(spark, "tables", "current_panel")
-    return merge_runs_into_panel(spark, table, P.per_run_first(spark, data_dir), read_table(spark, data_dir, "fetch_runs"))
+    return merge_runs_into_panel(spark, table, P.bulk_candidates(spark, data_dir), read_table(spark, data_dir, "fetch_runs"))
 
 
 def current_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current long panel computed in one pass (no persistent table)."""
-    return vintage.panel_upsert_latest(P.per_run_first(spark, data_dir), read_table(spark, data_dir, "fetch_runs"))
+    return vintage.panel_upsert_latest(P.bulk_candidates(spark, data_dir), read_table(spark, data_dir, "fetch_runs"))
 
 
 AS_OF_DEFAULT = datetime(2025, 7, 1)
@@ -404,8 +404,7 @@ def panel_as_of(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF_DEFA
     """Current panel as it stood at ``as_of`` (landed and started by then, listed runs only)."""
     obs = P.observations(spark, data_dir).where(F.col("loaded_at") <= F.lit(as_of).cast("timestamp_ntz"))
     runs = vintage.runs_started_by(read_table(spark, data_dir, "fetch_runs"), as_of)
-    per_run = records.dedup_keep_first(records.candidate_records(obs))
-    listed = per_run.join(runs.select("run_id"), "run_id", "left_semi")
+    listed = records.candidate_records(obs).join(runs.select("run_id"), "run_id", "left_semi")
     return vintage.panel_upsert_latest(listed, runs)
 
 

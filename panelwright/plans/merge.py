@@ -3,8 +3,8 @@
 The table is a folder of versions ``v00000001``, ``v00000002``, ...; readers
 take the highest version that has Spark's ``_SUCCESS`` marker, so a merge that
 fails half-way is never seen.  Each stored row keeps the winning run's rank
-(start time and run id), which makes a merge a max over (stored rows + new
-per-run records): re-merging a run changes nothing, and merging runs in any
+(start time and run id) and ``obs_id``, which makes a merge a max over
+(stored rows + new records): re-merging a run changes nothing, and merging runs in any
 order or grouping yields the same table as merging all at once.
 """
 
@@ -71,11 +71,12 @@ def read_panel_table(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def merge_runs_into_panel(spark: SparkSession, table: str, per_run: DataFrame, runs: DataFrame) -> DataFrame:
-    """Merge per-run first records into the table; returns the new current panel."""
-    ranked = vintage.with_run_rank(per_run, runs).select(*vintage.PANEL_KEY, "value", "run_id", "rank")
+    """Merge records (candidates or per-run first records) into the table; returns the new current panel."""
+    cols = [*vintage.PANEL_KEY, "value", "run_id", "obs_id", "rank"]
+    ranked = vintage.with_run_rank(per_run, runs).select(*cols)
     current = read_panel_table(spark, table)
     if current is not None:
-        ranked = current.select(*vintage.PANEL_KEY, "value", "run_id", "rank").unionByName(ranked)
+        ranked = current.select(*cols).unionByName(ranked)
     merged = vintage.latest_run_wins(ranked, keep_rank=True)
     versions = committed_versions(spark, table)
     target = new_version_path(table, (versions[-1] + 1) if versions else 1)

@@ -73,3 +73,17 @@ def test_revision_history_counts_listed_runs_only(spark):
     }
     # USA in start order: run 1 (1.0), run 3 (4.0), run 2 (2.5).
     assert got == {"USA": (3, 3, 1.0, 2.5, 3.0), "DEU": (2, 1, None, 3.0, None)}
+
+
+def test_raw_candidates_give_the_per_run_first_answer(spark):
+    from panelwright.operators.records import dedup_keep_first
+
+    rows = per_run_rows(3)
+    # Repeat every record later in its run with another value: the first arrival must still win.
+    later = [(run, e, ind, y, 99.0, oid + 1000) for run, e, ind, y, _, oid in rows]
+    cands = spark.createDataFrame(rows + later, PER_RUN)
+    runs = spark.createDataFrame(runs_rows(), RUNS)
+    raw = vintage.panel_upsert_latest(cands, runs)
+    first = vintage.panel_upsert_latest(dedup_keep_first(cands), runs)
+    assert raw.exceptAll(first).count() == 0 and first.exceptAll(raw).count() == 0
+    assert {(r.entity, r.indicator_code, r.period): (r.value, r.run_id) for r in raw.collect()} == brute_latest(rows)
