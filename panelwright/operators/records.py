@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.codes import key_code
 from panelwright.functions.parsing import is_number_text, parse_period, parse_value
+from panelwright.operators.joins import bounded_broadcast
 
 DEDUP_KEY = ["run_id", "entity", "indicator_code", "period"]
 
@@ -72,10 +73,11 @@ def dedup_keep_first(candidates: DataFrame, key: list[str] | None = None) -> Dat
 def project_observations(candidates: DataFrame, catalog: DataFrame) -> DataFrame:
     """Label each candidate with its indicator's alias; codes without an alias drop out.
 
-    The catalog is a fixed, small dimension table, so it is broadcast.
+    The catalog is a small dimension table; it is broadcast after a row-count
+    check, and joined by shuffle if it ever grows past the limit.
     """
     aliases = catalog.where(F.col("alias").isNotNull()).select("indicator_code", F.col("alias").alias("indicator"))
-    return candidates.join(F.broadcast(aliases), "indicator_code").select(
+    return candidates.join(bounded_broadcast(aliases), "indicator_code").select(
         "obs_id", "run_id", "entity", "indicator", "period", "value"
     )
 
