@@ -104,13 +104,17 @@ def forest_bench(
     n_trees: int = models.N_TREES,
     seed: int = models.SEED,
 ) -> DataFrame:
-    """The forest benchmark; writes the model table and the metrics table under ``out_dir``.
+    """The forest benchmark; writes the split rows, model table, predictions and metrics under ``out_dir``.
 
     One row per entity with feature rows: status 'ok' when at least six rows
     train, else 'too_short' with null metrics (reported, not fatal).
     """
     pos = splits.positions(feature_rows).withColumn("cutoff", splits.cutoff_expr("n", ratio))
     pos = pos.withColumn("split", F.when(F.col("pos") < F.col("cutoff"), F.lit("train")).otherwise(F.lit("test")))
+    # The split rows feed four separate writes; writing them once keeps the
+    # feature pipeline from being recomputed for each and cuts the lineage.
+    pos.write.parquet(f"{out_dir}/split_rows")
+    pos = spark.read.parquet(f"{out_dir}/split_rows")
     counts = _entity_counts(pos)
     ok_rows = pos.where(F.col("cutoff") >= F.lit(MIN_FOLD_TRAIN))
 
