@@ -17,6 +17,7 @@ SCHEMA = T.StructType([
     T.StructField("note", T.StringType()),
 ])
 
+# Rows made up for the test, with awkward text and numbers.
 ROWS = [
     ("USA", 2001, 0.1 + 0.2, "plain"),
     ("CÔTE", 2002, -1e-300, 'comma, "quoted"'),

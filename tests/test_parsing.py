@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from panelwright.functions.codes import key_code, nonempty_key_code, request_code_of
 from panelwright.functions.parsing import is_number_text, parse_period, parse_value
 
+# Texts made up for the test, including deliberately malformed ones.
 PERIOD_CASES = [
     ("2019", 2019), (" 2019\t", 2019), ("+1995", 1995), ("-5", -5), ("2019.0", None),
     ("2019Q1", None), ("MRV", None), ("", None), (None, None), ("99999999999", None), ("２０１９", None),

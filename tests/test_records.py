@@ -6,6 +6,7 @@ from panelwright.operators import records
 
 SCHEMA = "obs_id long, run_id long, request_code string, record_code string, indicator_code string, date_text string, value_text string"
 
+# Landed records made up for the test, including deliberately broken ones.
 ROWS = [
     (1, 10, " usa", "USA", "A", "2001", None),     # first arrival, null value: wins
     (2, 10, "usa", "USA", "A", "2001", "5.0"),     # later good value: a duplicate

@@ -20,6 +20,7 @@ def runs_rows():
 
 
 def per_run_rows(seed: int):
+    # Random records made up for the test.
     rng = random.Random(seed)
     rows, oid = [], 0
     for run in (1, 2, 3, 4, 9):
