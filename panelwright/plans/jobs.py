@@ -116,8 +116,15 @@ def indicator_source_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw records of every page that has a valid response."""
-    return pg.parse_pages(read_table(spark, data_dir, "response_pages"))
+    """Raw records of every page that has a valid response.
+
+    Landed pages include status-200 bodies that are not responses (error
+    arrays, broken text); they go to their own quarantine table with a reason
+    and count as failed attempts.
+    """
+    pages = read_table(spark, data_dir, "response_pages")
+    pg.invalid_bodies(pages).write.parquet(fresh_path(spark, "tables", "invalid_pages"))
+    return pg.parse_pages(pages, on_invalid="quarantine")
 
 
 def page_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -224,8 +224,50 @@ def page_items(responses: DataFrame) -> DataFrame:
     )
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Records of every page that has a response, walked or not."""
+def _invalid_reason(doc: Column) -> Column:
+    """Why a status-200 body is not a response, or null when it is one."""
+    parts = F.try_variant_get(doc, "$", "array<variant>")
+    return (
+        F.when(F.col("http_status") != 200, F.lit(None).cast("string"))
+        .when(doc.isNull(), F.lit("not_json"))
+        .when(parts.isNull(), F.lit("not_array"))
+        .when(F.size(parts) != 2, F.lit("wrong_length"))
+    )
+
+
+def invalid_bodies(pages: DataFrame) -> DataFrame:
+    """Status-200 attempts whose body is not a two-element JSON array, with a reason.
+
+    ``reason`` is 'not_json', 'not_array' or 'wrong_length'.  Output:
+    ``page_id, run_id, request_code, indicator_code, page, attempt, reason``.
+    """
+    parsed = pages.select("page_id", *PAGE_KEY, "attempt", "http_status", F.try_parse_json("body").alias("doc"))
+    return parsed.select("page_id", *PAGE_KEY, "attempt", _invalid_reason(F.col("doc")).alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
+
+
+def parse_pages(pages: DataFrame, on_invalid: str = "raise") -> DataFrame:
+    """Records of every page that has a response, walked or not.
+
+    A status-200 body that is not a two-element JSON array fails the job by
+    default (``on_invalid='raise'``).  With ``on_invalid='quarantine'`` such
+    bodies count as failed attempts, so another attempt may still answer the
+    page; the caller keeps them with :func:`invalid_bodies`.
+    """
+    if on_invalid not in ("raise", "quarantine"):
+        raise ValueError(f"on_invalid must be 'raise' or 'quarantine', not {on_invalid!r}")
+    if on_invalid == "raise":
+        # A filter is never pruned, so the check runs even though the parsed
+        # body it reads is not part of the output.
+        reason = _invalid_reason(F.try_parse_json("body"))
+        pages = pages.where(
+            F.when(
+                reason.isNotNull(),
+                F.raise_error(F.concat(F.lit("body of page_id "), F.col("page_id").cast("string"),
+                                       F.lit(" is not a two-element JSON array: "), reason)),
+            ).otherwise(F.lit(True))
+        )
     return page_items(page_responses(pages)).select(
         *REQUEST_KEY, "page", F.col("pos").cast("int").alias("pos"), "code", "date_text", "value_text"
     )
@@ -274,6 +316,7 @@ __all__ = [
     "InvalidPageError",
 
     "failed_requests",
+    "invalid_bodies",
     "page_items",
     "page_responses",
     "page_validation_report",

@@ -64,7 +64,7 @@ def test_broadcast_ids_give_the_same_records(spark):
 
 def test_parse_pages_keeps_unwalked_responses(spark):
     pages = spark.createDataFrame(ROWS, SCHEMA)
-    got = pg.parse_pages(pages).where(F.col("request_code") == "deu").collect()
+    got = pg.parse_pages(pages, on_invalid="quarantine").where(F.col("request_code") == "deu").collect()
     assert [(r.page, r.code, r.date_text, r.value_text) for r in got] == [(1, "DEU", "2021", "3.25")]
 
 
@@ -75,3 +75,16 @@ def test_number_text_is_canonical_decimal(spark):
     pages = spark.createDataFrame([(1, 1, "usa", "A", 1, 1, 200, raw), (2, 1, "usa", "B", 1, 1, 200, raw2)], SCHEMA)
     got = sorted((r.indicator_code, r.date_text, r.value_text) for r in pg.parse_pages(pages).collect())
     assert got == [("A", "2001", "2.5"), ("B", "2001", "3")]
+
+
+def test_invalid_bodies_raise_by_default_or_go_to_quarantine(spark):
+    import pytest
+
+    pages = spark.createDataFrame(ROWS, SCHEMA)
+    with pytest.raises(Exception, match="page_id 5"):
+        pg.parse_pages(pages).collect()
+    # Made-up broken bodies: not JSON at all, and a JSON object instead of an array.
+    more = spark.createDataFrame([(20, 7, "esp", "A", 1, 1, 200, "{broken"), (21, 7, "esp", "A", 2, 1, 200, '{"a": 1}')], SCHEMA)
+    got = {r.page_id: r.reason for r in pg.invalid_bodies(pages.unionByName(more)).collect()}
+    # Status 503 and 429 bodies are failed attempts, not invalid responses.
+    assert got == {5: "wrong_length", 20: "not_json", 21: "not_array"}
