@@ -89,6 +89,17 @@ def with_meta(df: DataFrame) -> DataFrame:
     )
 
 
+def _invalid_reason(doc: Column) -> Column:
+    """Why a status-200 body is not a response, or null when it is one."""
+    parts = F.try_variant_get(doc, "$", "array<variant>")
+    return (
+        F.when(F.col("http_status") != 200, F.lit(None).cast("string"))
+        .when(doc.isNull(), F.lit("not_json"))
+        .when(parts.isNull(), F.lit("not_array"))
+        .when(F.size(parts) != 2, F.lit("wrong_length"))
+    )
+
+
 def _best_attempt(parsed: DataFrame) -> DataFrame:
     """Keep each page's highest valid attempt.
 
@@ -111,13 +122,27 @@ def page_responses(pages: DataFrame) -> DataFrame:
     return _best_attempt(with_meta(with_parsed_body(pages)))
 
 
-def response_meta(pages: DataFrame) -> DataFrame:
+def attempt_meta(pages: DataFrame) -> DataFrame:
+    """Every attempt as a small row without its body.
+
+    Keeps the page columns but ``body``, plus ``is_valid``, ``reason`` (why a
+    status-200 body is not a response, else null), ``meta_shape`` and the
+    counters.  Written once, it serves both the walk and the list of invalid
+    bodies, so each body is parsed once for them.
+    """
+    parsed = with_meta(with_parsed_body(pages))
+    return parsed.withColumn("reason", _invalid_reason(F.col("doc"))).drop("doc", "body")
+
+
+def response_meta(pages: DataFrame, attempts: DataFrame | None = None) -> DataFrame:
     """:func:`page_responses` without the body or document: small rows of ids and counters.
 
     Choosing attempts and walking requests needs only these, so the bodies
-    never travel through those shuffles.
+    never travel through those shuffles.  ``attempts`` may pass in an already
+    written :func:`attempt_meta` of the same pages.
     """
-    return _best_attempt(with_meta(with_parsed_body(pages)).drop("doc", "body"))
+    a = attempts if attempts is not None else attempt_meta(pages)
+    return _best_attempt(a.drop("reason"))
 
 
 def require_valid(pages: DataFrame) -> DataFrame:
@@ -224,27 +249,15 @@ def page_items(responses: DataFrame) -> DataFrame:
     )
 
 
-def _invalid_reason(doc: Column) -> Column:
-    """Why a status-200 body is not a response, or null when it is one."""
-    parts = F.try_variant_get(doc, "$", "array<variant>")
-    return (
-        F.when(F.col("http_status") != 200, F.lit(None).cast("string"))
-        .when(doc.isNull(), F.lit("not_json"))
-        .when(parts.isNull(), F.lit("not_array"))
-        .when(F.size(parts) != 2, F.lit("wrong_length"))
-    )
-
-
-def invalid_bodies(pages: DataFrame) -> DataFrame:
+def invalid_bodies(pages: DataFrame, attempts: DataFrame | None = None) -> DataFrame:
     """Status-200 attempts whose body is not a two-element JSON array, with a reason.
 
     ``reason`` is 'not_json', 'not_array' or 'wrong_length'.  Output:
     ``page_id, run_id, request_code, indicator_code, page, attempt, reason``.
+    ``attempts`` may pass in an already written :func:`attempt_meta`.
     """
-    parsed = pages.select("page_id", *PAGE_KEY, "attempt", "http_status", F.try_parse_json("body").alias("doc"))
-    return parsed.select("page_id", *PAGE_KEY, "attempt", _invalid_reason(F.col("doc")).alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    a = attempts if attempts is not None else attempt_meta(pages)
+    return a.where(F.col("reason").isNotNull()).select("page_id", *PAGE_KEY, "attempt", "reason")
 
 
 def parse_pages(pages: DataFrame, on_invalid: str = "raise") -> DataFrame:
@@ -315,6 +328,7 @@ def page_validation_report(pages: DataFrame) -> DataFrame:
 __all__ = [
     "InvalidPageError",
 
+    "attempt_meta",
     "failed_requests",
     "invalid_bodies",
     "page_items",
