@@ -135,21 +135,17 @@ def page_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_panel_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-indicator panel of each api run from the replayed pages.
 
-    Every attempt is reduced once to a small written row (ids, status,
-    counters, and why a status-200 body is not a response).  Rejected bodies
-    go to their own table; the walk runs on the small rows and is written;
-    failed requests (a needed page without a valid response) come from it
-    and go to their own table; and the ids of the read pages fetch their
-    bodies back -- broadcast when the written id list is small, so no body is
-    shuffled.  The panel is written as the pages panel table.
+    The walk runs once on small per-page rows (ids and counters; malformed
+    bodies count as failed attempts) and is written; failed requests (a needed
+    page without a valid response) come from it and go to their own table,
+    and the ids of the read pages fetch their bodies back -- broadcast when
+    the written id list is small, so no body is shuffled.  The panel is
+    written as the pages panel table.  The rejected bodies themselves are
+    listed by the ``parse_pages`` job.
     """
     pages = read_table(spark, data_dir, "response_pages")
-    attempts_path = fresh_path(spark, "tables", "page_attempts")
-    pg.attempt_meta(pages).write.parquet(attempts_path)
-    attempts = spark.read.parquet(attempts_path)
-    pg.invalid_bodies(pages, attempts).write.parquet(fresh_path(spark, "tables", "invalid_pages"))
     walk_path = fresh_path(spark, "tables", "page_walk")
-    pg.walk_requests(pg.response_meta(pages, attempts)).write.parquet(walk_path)
+    pg.walk_requests(pg.response_meta(pages)).write.parquet(walk_path)
     walked = spark.read.parquet(walk_path)
     pg.failed_requests(pages, walked).write.parquet(fresh_path(spark, "tables", "failed_requests"))
     recs = pg.walked_records(pages, bounded_broadcast(pg.read_page_ids(walked)))
