@@ -6,9 +6,9 @@ passage scores 1 as soon as it may hold enough of an item: an item's limit is
 its own score less its heaviest terms, as many as the wanted overlap lets go.
 
 Every document is cut into overlapping passages, each twice as long as the
-longest item, and every passage is a query.  Its block maxima rule out most
-blocks for many passages at a time; block-max WAND retrieves all items above
-the limit from the rest.  What is retrieved is then verified: the share of the
+longest item, and every passage is a query.  As in block-max WAND, a block whose maxima
+cannot add up to the limit is passed over unread; in the others every item is
+scored, and all above the limit are retrieved.  What is retrieved is then verified: the share of the
 item's five-word shingles that the passage holds, overall and for question and
 answer.  Without columns of that name an item's first half counts as its
 question and its second half as its answer.
@@ -71,46 +71,28 @@ class ItemIndex:
             limit = max(1e-9, sum(sorted(weights.values())[: max(1, len(weights) - lost)]))
             for w, weight in weights.items():
                 postings[self.terms.setdefault(w, len(self.terms))].append((at, weight / limit))
-        self.postings = {t: ([at for at, _ in x], [w for _, w in x]) for t, x in postings.items()}
         self.most = np.zeros((len(self.terms), -(-len(items) // BLOCK_ITEMS)), np.float32)
-        for t, (ats, weights) in self.postings.items():
-            for at, weight in zip(ats, weights, strict=True):
+        blocks: list[dict[int, np.ndarray]] = [defaultdict(lambda: np.zeros(BLOCK_ITEMS, np.float32)) for _ in range(self.most.shape[1])]
+        for t, found in postings.items():
+            for at, weight in found:
+                blocks[at // BLOCK_ITEMS][t][at % BLOCK_ITEMS] = weight
                 self.most[t, at // BLOCK_ITEMS] = max(self.most[t, at // BLOCK_ITEMS], weight)
+        #: Postings by block: its terms in order, and a row of item weights for each.
+        self.blocks = [(np.array(sorted(x)), np.stack([x[t] for t in sorted(x)])) for x in blocks]
         self.shingles = [(shingles(q + a), shingles(q), shingles(a)) for _, q, a in items]
 
-    def above(self, terms: list[int]) -> Iterator[tuple[int, float]]:
-        """Items that score 1 or more for the distinct ``terms``, by block-max WAND."""
-        limit = 1 - 1e-6
-        lists = [(self.postings[t], self.most[t], float(self.most[t].max())) for t in terms]
-        at = [0] * len(lists)
-        while True:
-            live = sorted((x[0][0][at[k]], k) for k, x in enumerate(lists) if at[k] < len(x[0][0]))
-            bound = 0.0
-            for n, (pivot, k) in enumerate(live):
-                bound += lists[k][2]
-                if bound >= limit:
-                    break
-            else:
-                return
-            while n + 1 < len(live) and live[n + 1][0] == pivot:
-                n += 1
-            block = pivot // BLOCK_ITEMS
-            if sum(float(lists[k][1][block]) for _, k in live[: n + 1]) < limit:
-                # No item of this block that these lists reach can score enough.
-                target = min([(block + 1) * BLOCK_ITEMS, *(item for item, _ in live[n + 1 : n + 2])])
-            else:
-                score = sum(lists[k][0][1][at[k]] for item, k in live[: n + 1] if item == pivot) if live[0][0] == pivot else None
-                if score is not None:
-                    if score >= limit:
-                        yield pivot, score
-                    target = pivot + 1
-                else:
-                    target = pivot
-            for item, k in live[: n + 1]:
-                if item < target:
-                    ids = lists[k][0][0]
-                    while at[k] < len(ids) and ids[at[k]] < target:
-                        at[k] += 1
+    def above(self, terms: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, float]]:
+        """Items that score 1 or more for the distinct ``terms``.
+
+        ``bounds`` has an upper limit for each block: the sum of its maxima.
+        Postings of blocks that can't reach 1 are skipped unread.
+        """
+        for block in np.flatnonzero(bounds >= 1 - 1e-4).tolist():
+            known, weights = self.blocks[block]
+            at = np.minimum(np.searchsorted(known, terms), len(known) - 1)
+            scores = weights[at[known[at] == terms]].sum(0)
+            for item in np.flatnonzero(scores >= 1 - 1e-5).tolist():
+                yield block * BLOCK_ITEMS + item, float(scores[item])
 
     def find(self, text: str) -> list[tuple[int, int, float, float, float, float]]:
         """Item id, first word of its passage, score and overlaps of each item in the text."""
@@ -127,11 +109,13 @@ class ItemIndex:
         sums = np.zeros((int(numbers[-1]) + 2, self.most.shape[1]), np.float32)
         sums[numbers] = np.add.reduceat(self.most[terms], starts)
         best: dict[int, tuple] = {}
-        for number in np.flatnonzero(((sums[:-1] + sums[1:]) >= 1 - 1e-4).any(1)).tolist():
+        bounds = sums[:-1] + sums[1:]
+        for number in np.flatnonzero((bounds >= 1 - 1e-4).any(1)).tolist():
             first = number * self.reach
-            passage = words[first : first + 2 * self.reach]
             held = None
-            for at, score in self.above(np.unique(terms[(stretch == number) | (stretch == number + 1)]).tolist()):
+            own = np.unique(terms[np.searchsorted(stretch, number) : np.searchsorted(stretch, number + 2)])
+            for at, score in self.above(own, bounds[number]):
+                passage = words[first : first + 2 * self.reach]
                 held = shingles(passage) if held is None else held
                 shares = [len(x & held) / len(x) if x else 1.0 for x in self.shingles[at]]
                 if shares[0] >= self.overlap and (at not in best or shares[0] > best[at][3]):

@@ -5,23 +5,26 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
+
 from panelwright.llm import decontaminate as d
 
 
-def test_wand_equals_scoring_everything():
+def test_block_maxima_lose_nothing():
     rng = random.Random(7)
     words = [f"w{min(int(rng.expovariate(0.05)), 199)}" for _ in range(8000)]
     items = [(i, " ".join(rng.sample(words, rng.randrange(1, 12))), " ".join(rng.sample(words, 5))) for i in range(150)]
     index = d.ItemIndex(items)
+    found = 0
     for _ in range(300):
-        terms = sorted({index.terms[w] for w in rng.sample(words, rng.randrange(1, 60)) if w in index.terms})
-        want = {}
-        for t in terms:
-            for at, weight in zip(*index.postings[t], strict=True):
-                want[at] = want.get(at, 0) + weight
-        got = dict(index.above(terms))
-        assert set(got) == {at for at, s in want.items() if s >= 1 - 1e-6}
-        assert all(abs(got[at] - want[at]) < 1e-6 for at in got)
+        terms = np.array(sorted({index.terms[w] for w in rng.sample(words, rng.randrange(1, 60)) if w in index.terms}))
+        want = np.concatenate([
+            sum((weights[np.searchsorted(known, t)] for t in terms if t in known), np.zeros(d.BLOCK_ITEMS)) for known, weights in index.blocks
+        ])
+        got = dict(index.above(terms, index.most[terms].sum(0)))
+        assert set(got) == set(np.flatnonzero(want >= 1 - 1e-5).tolist())
+        found += len(got)
+    assert found > 100
 
 
 def test_documents(spark, data_root):
