@@ -114,7 +114,7 @@ class ItemIndex:
             first = number * self.reach
             held = None
             own = np.unique(terms[np.searchsorted(stretch, number) : np.searchsorted(stretch, number + 2)])
-            for at, score in self.above(own, bounds[number]):
+            for at, score in self.above(own, self.most[own].sum(0)):
                 passage = words[first : first + 2 * self.reach]
                 held = shingles(passage) if held is None else held
                 shares = [len(x & held) / len(x) if x else 1.0 for x in self.shingles[at]]
