@@ -22,6 +22,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -97,8 +98,7 @@ class ItemIndex:
     def find(self, text: str) -> list[tuple[int, int, float, float, float, float]]:
         """Item id, first word of its passage, score and overlaps of each item in the text."""
         words = text.lower().split()
-        get = self.terms.get
-        ids = np.array([get(w, -1) for w in words], np.int64)
+        ids = np.fromiter(map(self.terms.get, words, repeat(-1)), np.int64, len(words))
         known = np.flatnonzero(ids >= 0)
         if not len(known):
             return []
