@@ -41,9 +41,20 @@ def per_batch(make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch | Ite
         for batch in batches:
             if batch.num_rows:
                 out = work(batch)
-                if isinstance(out, pa.RecordBatch):
-                    yield out
-                else:
-                    yield from out
+                yield from [out] if isinstance(out, pa.RecordBatch) else joined_batches(out)
 
     return run
+
+
+def joined_batches(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[pa.RecordBatch]:
+    """Small record batches put together to about ``rows`` rows each."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
