@@ -39,6 +39,8 @@ REACH = 4
 SLACK = 0.2
 #: Candidates of a class that are confirmed before its component is looked at.
 BEST = 2
+#: Classes of one cluster whose full sets are compared in one go.
+TOGETHER = 1_000
 
 _random = np.random.default_rng(20_240_611)
 _MASKS = _random.integers(0, 2**63, TREES * DEPTH, np.uint64)
@@ -128,10 +130,11 @@ def _neighbours(agree: float):
 
 
 def _sweep(agree: float):
-    """Pairs of one region that lie in different components and whose signatures agree.
+    """Components of one region that are apart although signatures of theirs agree.
 
     Rows come sorted: in each region first those outside its largest component
-    (``apart``).  Only these are held; everything that follows is compared with them.
+    (``apart``).  Only these are held; everything that follows is compared with
+    them.  Gives pairs of components, and the classes that such pairs rest on.
     """
 
     def run(batches):
@@ -139,7 +142,7 @@ def _sweep(agree: float):
         for batch in batches:
             keys, nodes, root, apart, bits = (batch.column(c).to_pylist() for c in ("region", "node", "root", "apart", "bits"))
             bits = np.frombuffer(b"".join(bits), np.uint8).reshape(len(nodes), -1)
-            left, right, at = [], [], 0
+            pairs, members, at = set(), set(), 0
             while at < len(nodes):
                 if keys[at] != region:
                     region, held, names, roots = keys[at], held[:0], [], []
@@ -152,11 +155,58 @@ def _sweep(agree: float):
                     roots += root[at:end]
                 for start in range(0, len(names), 2048):
                     same = (held[None, start : start + 2048] == bits[at:end, None]).mean(2)
-                    for i, j in zip(*np.nonzero(same >= agree), strict=True):
-                        if roots[start + j] != root[at + i]:
-                            left.append(nodes[at + i]), right.append(names[start + j])
+                    for i, j in zip(*(x.tolist() for x in np.nonzero(same >= agree)), strict=True):
+                        one, two = root[at + i], roots[start + j]
+                        if one != two:
+                            pairs.add((one, two))
+                            members.update(((nodes[at + i], one), (names[start + j], two)))
                 at = end
-            yield pa.RecordBatch.from_arrays([pa.array(left, pa.binary()), pa.array(right, pa.binary())], ["a", "b"])
+            rows = [(None, *pair) for pair in pairs] + [(*member, None) for member in members]
+            columns = list(zip(*rows, strict=True)) or [()] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in columns], ["node", "root", "other"])
+
+    return run
+
+
+def linked_sets(apart: list[tuple], others: list[tuple], percent: int) -> list[tuple[bytes, bytes]]:
+    """Links between (node, root, shingles) of two lists, one for each node and other root."""
+    values = np.concatenate([x[2] for x in others])
+    owner = np.repeat(np.arange(len(others)), [len(x[2]) for x in others])
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    sizes, links = np.array([len(x[2]) for x in others]), []
+    for node, root, shingles in apart:
+        first, last = np.searchsorted(values, shingles, "left"), np.searchsorted(values, shingles, "right")
+        n = last - first
+        places = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        shared = np.bincount(owner[places], minlength=len(others))
+        met = set()
+        for i in np.flatnonzero(100 * shared >= percent * (sizes + len(shingles) - shared)).tolist():
+            if others[i][1] != root and others[i][1] not in met:
+                met.add(others[i][1])
+                links.append((node, others[i][0]))
+    return links
+
+
+def _link_tiles(percent: int):
+    """Links within each tile; rows come sorted by tile."""
+
+    def run(batches):
+        def solve(rows):
+            sides = [[(r["node"], r["root"], np.array(r["shingles"], np.int64)) for r in rows if r["held"] == side] for side in (True, False)]
+            links = linked_sets(*sides, percent) if all(sides) else []
+            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.binary()) for i in (0, 1)], ["a", "b"])
+
+        rows, tile = [], None
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["tile"] != tile:
+                    if rows:
+                        yield solve(rows)
+                    rows, tile = [], row["tile"]
+                rows.append(row)
+        if rows:
+            yield solve(rows)
 
     return run
 
@@ -179,8 +229,8 @@ def candidates(classes: DataFrame, similarity: float) -> DataFrame:
     return pairs.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).agg(F.max("agree").alias("agree"))
 
 
-def candidates_apart(classes: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
-    """Classes that share a region but no component, and whose signatures agree."""
+def classes_apart(classes: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Classes that may still link two components: ``node``, ``root``, and their ``cluster`` of components."""
     sizes = roots.join(roots.groupBy("root").agg(F.count("*").alias("size")), "root")
     rows = _regions(classes).select("node", "region").join(sizes, "node", "left").select(
         "node", "region", F.coalesce("root", "node").alias("root"), F.coalesce("size", F.lit(1)).alias("size")
@@ -188,8 +238,27 @@ def candidates_apart(classes: DataFrame, roots: DataFrame, similarity: float) ->
     mixed = rows.groupBy("region").agg(F.max(F.struct("size", "root"))["root"].alias("main"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     apart = rows.join(mixed.select("region", "main"), "region").withColumn("apart", F.col("root") != F.col("main"))
     ordered = apart.join(classes.select("node", "bits"), "node").repartition("region").sortWithinPartitions("region", F.desc("apart"))
-    pairs = ordered.select("region", "node", "root", "apart", "bits").mapInArrow(_sweep(similarity - SLACK), "a binary, b binary")
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    found = stored(ordered.select("region", "node", "root", "apart", "bits").mapInArrow(_sweep(similarity - SLACK), "node binary, root binary, other binary"), "apart")
+    clusters = connected(found.where("node is null").select(F.col("root").alias("a"), F.col("other").alias("b")))
+    clusters = clusters.select(F.col("node").alias("root"), F.col("root").alias("cluster"))
+    return stored(found.where("node is not null").select("node", "root").distinct().join(clusters, "root"), "apart")
+
+
+def links_apart(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Confirm links within each cluster on full sets.
+
+    Classes outside a cluster's largest component are held against all of its
+    classes.  Large clusters are cut into tiles of a bounded size.
+    """
+    main = apart.groupBy("cluster", "root").agg(F.count("*").alias("n")).groupBy("cluster").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.sum("n").alias("n"))
+    blocks = (F.col("n") / TOGETHER).cast("int") + 1
+    rows = apart.join(main, "cluster").withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("each")
+    columns = ["node", "root", "cluster", "own", every]
+    held = rows.where("root != main").select(*columns).select("node", "root", F.lit(True).alias("held"), F.struct("cluster", F.col("own").cast("int").alias("x"), F.col("each").alias("y")).alias("tile"))
+    others = rows.select(*columns).select("node", "root", F.lit(False).alias("held"), F.struct("cluster", F.col("each").alias("x"), F.col("own").cast("int").alias("y")).alias("tile"))
+    tiles = held.union(others).join(sets, "node").repartition("tile").sortWithinPartitions("tile")
+    return tiles.select("tile", "node", "root", "held", "shingles").mapInArrow(_link_tiles(percent), "a binary, b binary")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -214,8 +283,7 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
         .agg(F.min("doc_id").alias("first_id"), F.max("signature").alias("signature"), F.max("bits").alias("bits")),
         "classes",
     )
-    def sets_of(pairs: DataFrame) -> DataFrame:
-        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    def sets_of(nodes: DataFrame) -> DataFrame:
         first = classes.join(nodes, "node", "left_semi").select(F.col("first_id").alias("wanted")).distinct()
         chosen = texts.join(first, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
         return stored(chosen.mapInArrow(_sets(words), "node binary, shingles array<bigint>"), "shingle_sets")
@@ -224,10 +292,11 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     ends = pairs.select(F.col("a").alias("end"), "*").union(pairs.select(F.col("b").alias("end"), "*"))
     place = F.row_number().over(Window.partitionBy("end").orderBy(F.desc("agree"), "a", "b"))
     best = stored(ends.withColumn("place", place).where(F.col("place") <= BEST).select("a", "b").distinct(), "candidates")
-    links = stored(_confirmed(best, sets_of(best), percent), "confirmed")
+    best_sets = sets_of(best.select(F.col("a").alias("node")).union(best.select("b")))
+    links = stored(_confirmed(best, best_sets, percent), "confirmed")
     roots = connected(links)
-    rest = stored(candidates_apart(classes, roots, percent / 100).join(best, ["a", "b"], "left_anti"), "candidates")
-    more = stored(_confirmed(rest, sets_of(rest), percent), "confirmed")
+    apart = classes_apart(classes, roots, percent / 100)
+    more = stored(links_apart(apart, sets_of(apart.select("node")), percent), "confirmed")
     if not more.isEmpty():
         roots = connected(links.union(more))
 
