@@ -297,10 +297,12 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     roots = connected(links)
     apart = classes_apart(classes, roots, percent / 100)
     more = stored(links_apart(apart, sets_of(apart.select("node")), percent), "confirmed")
-    if not more.isEmpty():
-        roots = connected(links.union(more))
+    # What was apart links whole components, so only their roots are connected anew.
+    root_a, root_b = (apart.select(F.col("node").alias(n), F.col("root").alias(f"root_{n}")) for n in "ab")
+    joined = connected(more.join(root_a, "a").join(root_b, "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
 
-    ids = classes.select("node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    ids = classes.select("node", "first_id").join(roots, "node", "left").withColumn("below", F.coalesce("root", "node")).drop("root")
+    ids = ids.join(joined.select(F.col("node").alias("below"), "root"), "below", "left").withColumn("root", F.coalesce("root", "below"))
     lowest = ids.groupBy("root").agg(F.min("first_id").alias("component_id"))
     found = ids.join(lowest, "root").select("node", "component_id")
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
