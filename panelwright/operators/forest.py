@@ -14,8 +14,11 @@ Predictors", 1996; "Random Forests", 2001) with these settings:
 * splits minimise the weighted squared error, at midpoints between adjacent
   distinct feature values, and a node is split whenever a split exists and
   its labels are not all equal (unlimited depth, leaves of one row allowed);
-* ties between equally good splits go to the lowest feature index, then the
-  lowest threshold, so results never depend on row order;
+* ties between equally good splits go to the feature that comes first in an
+  order drawn anew for every node, then to the lowest threshold.  In small
+  nodes many features tie, and a fixed order would make all trees alike;
+* labels are centred before fitting, so adding a constant to all of them
+  shifts the predictions by that constant and changes no split;
 * a prediction is the mean of the trees' leaf values.
 
 All trees of a forest are grown together, one depth level at a time, with
@@ -82,6 +85,10 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 300, seed: int = 42,
     T = n_trees
     W = bootstrap_weights(n, T, seed) if bootstrap else np.ones((T, n))
 
+    offset = y.mean()
+    y = y - offset
+    tie_order = np.random.default_rng([seed, n_trees])
+
     order = np.argsort(X, axis=0, kind="stable")  # n x F, shared by all trees
     # Per feature, the trees' weights, labels and values in that feature's order (F x T x n).
     W_f = np.ascontiguousarray(np.transpose(W[:, order], (2, 0, 1)))
@@ -161,11 +168,11 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 300, seed: int = 42,
         P = np.zeros((n_feat, A), dtype=np.int64)
         S[group_feat[gid[first]], group_node[gid[first]]] = score[first]
         P[group_feat[gid[first]], group_node[gid[first]]] = first
-        # Best feature per node: the lowest index within tolerance of the max.
+        # Best feature per node: the first in the node's own order within tolerance of the max.
         smax = S.max(axis=0)
         ok = np.isfinite(smax)
         close = S >= (smax - _tol(np.where(ok, smax, 0.0)))[None, :]
-        best_f = np.where(ok, np.argmax(close, axis=0), -1)
+        best_f = np.where(ok, np.argmin(np.where(close, tie_order.random(S.shape), 2.0), axis=0), -1)
         pos = P[np.maximum(best_f, 0), np.arange(A)]
 
         is_split = best_f >= 0
@@ -194,7 +201,7 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 300, seed: int = 42,
         node_thr.append(thr)
         node_left.append(left_ids)
         node_right.append(right_ids)
-        node_val.append(mean)
+        node_val.append(mean + offset)
         node_gain.append(gain)
 
         # Route drawn samples of split nodes to their children; the rest are done.

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.codes import key_code
 from panelwright.functions.parsing import is_number_text, parse_period, parse_value
-from panelwright.operators.joins import bounded_broadcast
 
 DEDUP_KEY = ["run_id", "entity", "indicator_code", "period"]
 
@@ -77,7 +76,7 @@ def project_observations(candidates: DataFrame, catalog: DataFrame) -> DataFrame
     check, and joined by shuffle if it ever grows past the limit.
     """
     aliases = catalog.where(F.col("alias").isNotNull()).select("indicator_code", F.col("alias").alias("indicator"))
-    return candidates.join(bounded_broadcast(aliases), "indicator_code").select(
+    return candidates.join(aliases, "indicator_code").select(
         "obs_id", "run_id", "entity", "indicator", "period", "value"
     )
 

@@ -15,14 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwright.operators.joins import bounded_broadcast
 
 PANEL_KEY = ["entity", "indicator_code", "period"]
 
 
 def with_run_rank(per_run: DataFrame, runs: DataFrame) -> DataFrame:
     """Attach ``rank`` to per-run records; runs absent from ``runs`` rank lowest."""
-    r = bounded_broadcast(runs.select("run_id", "started_at"))
+    r = runs.select("run_id", "started_at")
     return per_run.join(r, "run_id", "left").withColumn(
         "rank",
         F.struct(
@@ -75,7 +74,7 @@ def revision_history(per_run: DataFrame, runs: DataFrame) -> DataFrame:
     between consecutive runs where both values are known.  Rows per key are
     bounded by the number of runs, so the window is small.
     """
-    r = bounded_broadcast(runs.select("run_id", "started_at"))
+    r = runs.select("run_id", "started_at")
     joined = per_run.join(r, "run_id").withColumn("order", F.struct("started_at", "run_id"))
     w = Window.partitionBy(*PANEL_KEY).orderBy("started_at", "run_id")
     steps = joined.withColumn("_prev", F.lag("value").over(w)).withColumn("_chg", F.abs(F.col("value") - F.col("_prev")))

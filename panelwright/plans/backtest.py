@@ -56,8 +56,7 @@ def naive_backtest(split_rows: DataFrame) -> DataFrame:
 
 def model_rows(split_rows: DataFrame) -> DataFrame:
     """``entity, period, split, features, label`` for the model jobs."""
-    lab = features.feature_label_split(split_rows, "gdp_growth", FEATURES, ("entity", "period"))
-    return lab.join(split_rows.select("entity", "period", "split", "pos", "cutoff"), ["entity", "period"])
+    return features.feature_label_split(split_rows, "gdp_growth", FEATURES, ("entity", "period", "split", "pos", "cutoff"))
 
 
 def fold_model_rows(split_rows: DataFrame, k: int = 5) -> DataFrame:

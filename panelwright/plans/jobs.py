@@ -18,7 +18,6 @@ from panelwright.functions.codes import key_code, request_code_of
 from panelwright.functions.parsing import parse_period as parse_period_col
 from panelwright.functions.parsing import parse_value as parse_value_col
 from panelwright.operators import align, features, fill, forecasts, metrics, panel, quality, records, reports, splits, vintage
-from panelwright.operators.joins import bounded_broadcast
 from panelwright.plans import pipelines as P
 from panelwright.session import fresh_path
 from panelwright.sources import csv_files, pages as pg
@@ -111,8 +110,14 @@ def request_grid(spark: SparkSession, data_dir: str, base_url: str = "https://ap
 
 
 def indicator_source_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages read by every successful request walk, with the chosen response body."""
-    return pg.replay(read_table(spark, data_dir, "response_pages"))
+    """Pages read by every successful request walk, with the chosen response body.
+
+    Failed requests, which need a page without a valid response, go to their own table.
+    """
+    pages = read_table(spark, data_dir, "response_pages")
+    walked = pg.walk_requests(pg.response_meta(pages))
+    pg.failed_requests(pages, walked).write.parquet(fresh_path(spark, "tables", "failed_requests"))
+    return pg.replay(pages)
 
 
 def parse_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +143,7 @@ def fetch_panel_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     The walk runs once on small per-page rows (ids and counters; malformed
     bodies count as failed attempts) and is written; failed requests (a needed
     page without a valid response) come from it and go to their own table,
-    and the ids of the read pages fetch their bodies back -- broadcast when
-    the written id list is small, so no body is shuffled.  The panel is
+    and the ids of the read pages fetch their bodies back.  The panel is
     written as the pages panel table.  The rejected bodies themselves are
     listed by the ``parse_pages`` job.
     """
@@ -148,7 +152,7 @@ def fetch_panel_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pg.walk_requests(pg.response_meta(pages)).write.parquet(walk_path)
     walked = spark.read.parquet(walk_path)
     pg.failed_requests(pages, walked).write.parquet(fresh_path(spark, "tables", "failed_requests"))
-    recs = pg.walked_records(pages, bounded_broadcast(pg.read_page_ids(walked)))
+    recs = pg.walked_records(pages, pg.read_page_ids(walked))
     panel_df = align.align_first_records(recs, align.CORE_INDICATORS).select("run_id", "entity", "period", *P.CORE)
     path = fresh_path(spark, "tables", "pages_panel")
     panel_df.write.parquet(path)

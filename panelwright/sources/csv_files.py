@@ -117,6 +117,8 @@ def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
         .option("header", "true")
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .csv(path)
     )

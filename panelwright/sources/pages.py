@@ -31,6 +31,12 @@ from panelwright.functions.parsing import INTEGER_TEXT, parse_value, strip_ws
 PAGE_KEY = ["run_id", "request_code", "indicator_code", "page"]
 REQUEST_KEY = ["run_id", "request_code", "indicator_code"]
 
+# A number in one of the fields that are read as text.  Parsing would rewrite
+# it (2.50 as 2.5), so it is put in quotes first.
+_TEXT_FIELD_NUMBER = (
+    r'("(?:value|date|countryiso3code)"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
+)
+
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -63,7 +69,7 @@ def json_counter(v: Column) -> Column:
 
 def with_parsed_body(pages: DataFrame) -> DataFrame:
     """Add ``doc`` (the body as VARIANT, null when not JSON) and ``is_valid``."""
-    doc = F.try_parse_json("body")
+    doc = F.try_parse_json(F.regexp_replace("body", _TEXT_FIELD_NUMBER, '$1"$2"'))
     parts = F.try_variant_get(F.col("doc"), "$", "array<variant>")
     return pages.withColumn("doc", doc).withColumn(
         "is_valid", F.coalesce((F.col("http_status") == 200) & (F.size(parts) == 2), F.lit(False))
@@ -273,7 +279,7 @@ def parse_pages(pages: DataFrame, on_invalid: str = "raise") -> DataFrame:
     if on_invalid == "raise":
         # A filter is never pruned, so the check runs even though the parsed
         # body it reads is not part of the output.
-        reason = _invalid_reason(F.try_parse_json("body"))
+        reason = _invalid_reason(F.try_parse_json(F.regexp_replace("body", _TEXT_FIELD_NUMBER, '$1"$2"')))
         pages = pages.where(
             F.when(
                 reason.isNotNull(),
@@ -293,7 +299,7 @@ def walked_records(pages: DataFrame, read_ids: DataFrame | None = None) -> DataF
     date is integer text; its value is numeric text or null.  ``arrival``
     orders records by (page, position).
     """
-    bodies = replay(pages, read_ids).withColumn("doc", F.try_parse_json("body")).drop("body")
+    bodies = replay(pages, read_ids).withColumn("doc", F.try_parse_json(F.regexp_replace("body", _TEXT_FIELD_NUMBER, '$1"$2"'))).drop("body")
     recs = page_items(bodies)
     e = key_code("request_code")
     date_t = strip_ws("date_text")

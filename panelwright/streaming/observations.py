@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.operators import records
-from panelwright.operators.joins import bounded_broadcast
 from panelwright.sources.tables import SCHEMAS
 
 
@@ -79,7 +78,7 @@ def current_panel_updates(stream: DataFrame, runs: DataFrame) -> DataFrame:
     aggregate's ordering is (run rank, -obs_id), so it equals first arrival
     within a run followed by latest run across runs.
     """
-    r = bounded_broadcast(runs.select("run_id", "started_at"))
+    r = runs.select("run_id", "started_at")
     cands = records.candidate_records(stream).join(r, "run_id", "left")
     order = F.struct(
         F.col("started_at").isNotNull().alias("known"), F.col("started_at"), F.col("run_id"),

@@ -99,3 +99,16 @@ def test_importance_table_sums_to_one_per_entity(spark):
     sums = {r[0]: r[1] for r in imp.groupBy("entity").sum("importance").collect()}
     assert sums.keys() == {"A", "B", "C"}
     assert all(v == pytest.approx(1.0) for v in sums.values())
+
+
+def test_equal_features_share_the_importance():
+    X, y = data(6, n=30, f=2)
+    both = forest.importances(forest.fit_forest(np.column_stack([X[:, 0], X[:, 0], X[:, 1]]), y, 200), 3)
+    assert abs(both[0] - both[1]) < 0.15 * (both[0] + both[1])
+
+
+def test_adding_a_constant_to_the_labels_shifts_the_predictions():
+    X, y = data(7)
+    low = forest.predict(forest.fit_forest(X, y, 30), X)
+    high = forest.predict(forest.fit_forest(X, y + 10_000, 30), X)
+    assert np.allclose(high - low, 10_000, atol=1e-6)

@@ -6,7 +6,6 @@ import json
 
 from pyspark.sql import functions as F
 
-from panelwright.operators.joins import bounded_broadcast
 from panelwright.sources import pages as pg
 
 SCHEMA = "page_id long, run_id long, request_code string, indicator_code string, page int, attempt int, http_status int, body string"
@@ -57,7 +56,7 @@ def test_records_of_read_pages(spark):
 def test_broadcast_ids_give_the_same_records(spark):
     pages = spark.createDataFrame(ROWS, SCHEMA)
     ids = pg.read_page_ids(pg.walk_requests(pg.response_meta(pages)))
-    a = pg.walked_records(pages, bounded_broadcast(ids))
+    a = pg.walked_records(pages, F.broadcast(ids))
     b = pg.walked_records(pages, ids)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
@@ -68,13 +67,14 @@ def test_parse_pages_keeps_unwalked_responses(spark):
     assert [(r.page, r.code, r.date_text, r.value_text) for r in got] == [(1, "DEU", "2021", "3.25")]
 
 
-def test_number_text_is_canonical_decimal(spark):
-    # Trailing zeros are not kept: 2.50 reads back as "2.5" and 3.0 as "3".
+def test_number_text_stays_as_written(spark):
     raw = json.dumps([{"page": 1, "per_page": 5, "total": 3}, [item("USA", 2001, 0)]]).replace('"value": 0', '"value": 2.50')
     raw2 = raw.replace("2.50", "3.0")
     pages = spark.createDataFrame([(1, 1, "usa", "A", 1, 1, 200, raw), (2, 1, "usa", "B", 1, 1, 200, raw2)], SCHEMA)
     got = sorted((r.indicator_code, r.date_text, r.value_text) for r in pg.parse_pages(pages).collect())
-    assert got == [("A", "2001", "2.5"), ("B", "2001", "3")]
+    assert got == [("A", "2001", "2.50"), ("B", "2001", "3.0")]
+    small = spark.createDataFrame([(3, 1, "usa", "C", 1, 1, 200, raw.replace("2.50", "1e-5"))], SCHEMA)
+    assert [r.value_text for r in pg.parse_pages(small).collect()] == ["1e-5"]
 
 
 def test_invalid_bodies_raise_by_default_or_go_to_quarantine(spark):
