@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.llm.common import stored
@@ -26,10 +26,10 @@ def connected(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        large = large.withColumn("low", F.min("b").over(Window.partitionBy("a")))
         small = (
-            large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")
-            .union(low.select("a", F.col("low").alias("b"))).distinct()
+            large.select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")
+            .union(large.select("a", F.col("low").alias("b"))).distinct()
         )
         edges = stored(small, "links")
         now = _mark(edges)

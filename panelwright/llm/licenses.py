@@ -101,11 +101,11 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         "license_words",
     )
     hits = scanned.where("hits is not null").select("row", F.explode("hits").alias("hit")).select("row", "hit.*")
-    total = F.broadcast(scanned.agg(F.count("*").alias("documents")))
+    documents = F.lit(scanned.count())
     frequency = hits.groupBy("row", "word").count().groupBy("word").agg(F.count("*").alias("n"))
     index = spark.createDataFrame(postings, "notice int, label string, word string, at int, needed boolean")
-    weight = F.log((F.col("documents") + 1) / (F.coalesce("n", F.lit(0)) + 0.5))
-    weighed = stored(index.join(frequency, "word", "left").join(total).withColumn("weight", F.greatest(weight, F.lit(0.05))), "license_index")
+    weight = F.log((documents + 1) / (F.coalesce("n", F.lit(0)) + 0.5))
+    weighed = stored(index.join(frequency, "word", "left").withColumn("weight", F.greatest(weight, F.lit(0.05))), "license_index")
     wanted = weighed.groupBy("notice").agg(F.sum("weight").alias("all_weight"), F.count_if("needed").alias("all_needed"))
     found = (
         hits.join(F.broadcast(weighed), "word")
