@@ -134,11 +134,20 @@ def _sweep(agree: float):
 
     Rows come sorted: in each region first those outside its largest component
     (``apart``).  Only these are held; everything that follows is compared with
-    them.  Gives pairs of components, and the classes that such pairs rest on.
+    them.  Gives as many pairs of components as it takes to connect them, and the
+    classes that pairs rest on.
     """
 
     def run(batches):
         region, held, names, roots = None, np.empty((0, TREES * DEPTH), np.uint8), [], []
+        above: dict[bytes, bytes] = {}
+        known: set[tuple[bytes, bytes]] = set()
+
+        def top(x):
+            while (up := above.get(x, x)) != x:
+                above[x] = x = above.get(up, up)
+            return x
+
         for batch in batches:
             keys, nodes, root, apart, bits = (batch.column(c).to_pylist() for c in ("region", "node", "root", "apart", "bits"))
             bits = np.frombuffer(b"".join(bits), np.uint8).reshape(len(nodes), -1)
@@ -158,9 +167,13 @@ def _sweep(agree: float):
                     for i, j in zip(*(x.tolist() for x in np.nonzero(same >= agree)), strict=True):
                         one, two = root[at + i], roots[start + j]
                         if one != two:
-                            pairs.add((one, two))
                             members.update(((nodes[at + i], one), (names[start + j], two)))
+                            if (high := top(one)) != (low := top(two)):
+                                above[high] = low
+                                pairs.add((one, two))
                 at = end
+            members -= known
+            known |= members
             rows = [(None, *pair) for pair in pairs] + [(*member, None) for member in members]
             columns = list(zip(*rows, strict=True)) or [()] * 3
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in columns], ["node", "root", "other"])
