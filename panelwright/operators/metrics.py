@@ -30,20 +30,6 @@ def r2_agg(actual: str = "actual", predicted: str = "prediction") -> Column:
     )
 
 
-def score_groups(
-    df: DataFrame,
-    keys: Sequence[str],
-    actual: str = "actual",
-    predicted: str = "prediction",
-) -> DataFrame:
-    """Per group: ``n``, ``rmse`` and ``r2``."""
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        rmse_agg(actual, predicted).alias("rmse"),
-        r2_agg(actual, predicted).alias("r2"),
-    )
-
-
 def fold_scores(
     fold_rows: DataFrame,
     keys: Sequence[str] = ("entity", "fold"),

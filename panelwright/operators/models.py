@@ -155,11 +155,12 @@ def fit_and_predict(
     """Fit on each group's 'train' rows and score its 'test' rows in one pass.
 
     Used for cross-validation, where the fold models are not kept.
-    Output: ``keys..., period, actual, prediction`` for the test rows.
+    Output: ``keys..., period, actual, prediction, n_train`` for the test rows.
     """
     keys = list(keys)
     schema = T.StructType([*_key_fields(rows, keys), rows.schema[period],
-                           T.StructField("actual", T.DoubleType()), T.StructField("prediction", T.DoubleType())])
+                           T.StructField("actual", T.DoubleType()), T.StructField("prediction", T.DoubleType()),
+                           T.StructField("n_train", T.IntegerType())])
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(period, kind="stable")
@@ -167,12 +168,11 @@ def fit_and_predict(
         te = pdf[pdf[role] == "test"]
         out = te[[*keys, period]].copy()
         out["actual"] = te["label"].to_numpy(np.float64)
+        n_train = np.int32(len(tr))
         if tr.empty or te.empty:
-            out["prediction"] = np.nan
-            return out
+            return out.assign(prediction=np.nan, n_train=n_train)
         f = kernel.fit_forest(_matrix(tr["features"]), tr["label"].to_numpy(np.float64), n_trees, seed)
-        out["prediction"] = kernel.predict(f, _matrix(te["features"]))
-        return out
+        return out.assign(prediction=kernel.predict(f, _matrix(te["features"])), n_train=n_train)
 
     return _spread(rows.select(*keys, period, role, "features", "label"), keys).groupBy(*keys).applyInPandas(run, schema)
 

@@ -25,11 +25,6 @@ from panelwright.functions.parsing import is_number_text, parse_period, parse_va
 DEDUP_KEY = ["run_id", "entity", "indicator_code", "period"]
 
 
-def with_entity(obs: DataFrame) -> DataFrame:
-    """Add ``entity`` = trimmed, upper-cased ``request_code``."""
-    return obs.withColumn("entity", key_code("request_code"))
-
-
 def filter_valid_records(obs: DataFrame) -> DataFrame:
     """Records whose code equals the requested entity exactly and that carry a date."""
     e = key_code("request_code")

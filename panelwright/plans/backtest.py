@@ -60,21 +60,16 @@ def model_rows(split_rows: DataFrame) -> DataFrame:
 
 
 def fold_model_rows(split_rows: DataFrame, k: int = 5) -> DataFrame:
-    folds = splits.expanding_folds(split_rows, k).select("entity", "period", "fold", "role")
-    lab = features.feature_label_split(split_rows.where(F.col("split") == "train"), "gdp_growth", FEATURES)
-    return folds.join(lab, ["entity", "period"])
+    return features.feature_label_split(splits.expanding_folds(split_rows, k), "gdp_growth", FEATURES, ("entity", "period", "fold", "role"))
 
 
 def cross_validate(split_rows: DataFrame, n_trees: int = models.N_TREES, seed: int = models.SEED) -> DataFrame:
     """Forest per (entity, fold) on the fold's training rows, scored on its test block."""
-    rows = fold_model_rows(split_rows)
-    counts = rows.groupBy("entity", "fold").agg(
-        F.count(F.when(F.col("role") == "train", 1)).cast("int").alias("n_train"),
-        F.count(F.when(F.col("role") == "test", 1)).cast("int").alias("n_test"),
+    preds = models.fit_and_predict(fold_model_rows(split_rows), ("entity", "fold"), n_trees, seed)
+    scores = preds.groupBy("entity", "fold").agg(
+        F.max("n_train").alias("n_train"), F.count("*").cast("int").alias("n_test"), metrics.rmse_agg().alias("rmse")
     )
-    preds = models.fit_and_predict(rows, ("entity", "fold"), n_trees, seed)
-    err = preds.groupBy("entity", "fold").agg(metrics.rmse_agg().alias("rmse"))
-    return counts.join(err, ["entity", "fold"], "left").withColumn("score", -F.col("rmse"))
+    return scores.withColumn("score", -F.col("rmse"))
 
 
 def fit_holdout_models(split_rows: DataFrame, n_trees: int = models.N_TREES, seed: int = models.SEED) -> DataFrame:

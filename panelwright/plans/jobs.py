@@ -9,6 +9,7 @@ so the caller's action does not recompute the job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,6 @@ from panelwright.session import fresh_path
 from panelwright.sources import csv_files, pages as pg
 from panelwright.sources.tables import SCHEMAS, read_table
 
-FEATURE_COLUMNS = [
-    "inflation", "inflation_lag1", "gdp_growth_lag1", "inflation_lag2", "gdp_growth_lag2",
-    "inflation_lag3", "gdp_growth_lag3", "dinflation", "dgdp",
-]
-
 
 # ---------------------------------------------------------------- records
 
@@ -166,26 +162,28 @@ def resume_stopped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return incomplete_requests(read_table(spark, data_dir, "fetch_runs"), read_table(spark, data_dir, "response_pages"))
 
 
-def fetch_command(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bulk records -> panel -> cut from 1991 -> filled -> lags and differences.
+def fetch_command(
+    spark: SparkSession, data_dir: str, entities: Sequence[str] | None = None,
+    start: int | None = P.START_PERIOD, end: int | None = None,
+) -> DataFrame:
+    """Bulk records -> panel -> chosen entities and years -> filled -> lags and differences.
 
     Writes the filled panel as the clean table and the feature table, both as
     headered CSV into a new folder of this run; returns the feature table.
     """
-    clean, feats = P.bulk_features(spark, data_dir)
     base = fresh_path(spark, "fetch")
-    clean_path, feat_path = f"{base}/clean_panel", f"{base}/features"
-    csv_files.write_csv(clean, clean_path)
-    csv_files.write_csv(feats, feat_path)
-    return csv_files.read_csv(spark, feat_path, feats.schema)
+    clean = P.bulk_clean(spark, data_dir, entities, start, end)
+    csv_files.write_csv(clean, f"{base}/clean_panel")
+    feats = P.bulk_features(csv_files.read_csv(spark, f"{base}/clean_panel", clean.schema))
+    csv_files.write_csv(feats, f"{base}/features")
+    return csv_files.read_csv(spark, f"{base}/features", feats.schema)
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetch feature table written as CSV (twice: the second write replaces the first), read back."""
-    _, feats = P.bulk_features(spark, data_dir)
+    """The fetch feature table written as headered CSV and read back."""
+    feats = P.bulk_features(P.bulk_clean(spark, data_dir))
     path = fresh_path(spark, "csv_sink", "features")
     csv_files.write_csv(feats, path)
-    csv_files.write_csv(feats, path, replace=True)
     return csv_files.read_csv(spark, path, feats.schema)
 
 
@@ -228,10 +226,13 @@ def backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill.backward_fill(P.partner_panel(spark, data_dir), P.CORE)
 
 
-def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Partner panel cut from 1991, filled forward then backward; written as the clean table."""
+def clean_panel(
+    spark: SparkSession, data_dir: str, entities: Sequence[str] | None = None,
+    start: int | None = P.START_PERIOD, end: int | None = None,
+) -> DataFrame:
+    """Partner panel of the chosen entities and years, filled forward then backward; written as the clean table."""
     path = fresh_path(spark, "tables", "clean_panel")
-    P.partner_clean(spark, data_dir).write.parquet(path)
+    P.partner_clean(spark, data_dir, entities, start, end).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -397,11 +398,14 @@ def forecaster_skill_vs_persistence(spark: SparkSession, data_dir: str) -> DataF
 
 # ---------------------------------------------------------------- vintages and quality
 
-def panel_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every bulk run into the persistent current panel and return it."""
+def panel_upsert_latest(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge every bulk run into the persistent current panel and return it.
+
+    ``table`` is the panel's folder, which later calls merge into; without it a new panel is begun.
+    """
     from panelwright.plans.merge import merge_runs_into_panel
 
-    table = fresh_path(spark, "tables", "current_panel")
+    table = table or fresh_path(spark, "tables", "current_panel")
     return merge_runs_into_panel(spark, table, P.bulk_candidates(spark, data_dir), read_table(spark, data_dir, "fetch_runs"))
 
 
@@ -436,7 +440,7 @@ def approx_cross_section_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     cur = current_panel(spark, data_dir).where(F.col("value").isNotNull())
     q = cur.groupBy("indicator_code", "period").agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", [0.1, 0.5, 0.9], 10000).alias("q"),
+        F.percentile_approx("value", [0.1, 0.5, 0.9], 1000).alias("q"),
     )
     return q.select("indicator_code", "period", "n", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90"))
 
@@ -467,13 +471,6 @@ def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- forests
 
-def _ok_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold-out split rows of entities with enough history for the folds."""
-    from panelwright.plans.backtest import MIN_FOLD_TRAIN
-
-    return P.partner_splits(spark, data_dir).where(F.col("cutoff") >= MIN_FOLD_TRAIN)
-
-
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model table: one 300-tree forest per entity on its training rows (one row per tree)."""
     from panelwright.plans.backtest import fit_holdout_models
@@ -524,7 +521,10 @@ def rank_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank(feature_importances(spark, data_dir)).select("entity", "feature", "importance", "rank")
 
 
-def bench_command(spark: SparkSession, data_dir: str) -> DataFrame:
+def bench_command(
+    spark: SparkSession, data_dir: str, entities: Sequence[str] | None = None,
+    start: int | None = P.START_PERIOD, end: int | None = None,
+) -> DataFrame:
     """Forest benchmark per entity: CV over five expanding folds and a 15% hold-out.
 
     Writes the model table, the hold-out predictions and the metrics table
@@ -532,26 +532,38 @@ def bench_command(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from panelwright.plans.backtest import forest_bench
 
-    return forest_bench(spark, P.partner_features(spark, data_dir), fresh_path(spark, "bench"))
+    return forest_bench(spark, P.partner_features(spark, data_dir, entities, start, end), fresh_path(spark, "bench"))
 
 
-def report_command(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report step: checks that the clean panel, feature table and bench metrics exist,
-    then renders the entity list and one accuracy line per entity.
+def save_benchmark(
+    spark: SparkSession, data_dir: str, out: str, entities: Sequence[str] | None = None,
+    start: int | None = P.START_PERIOD, end: int | None = None,
+) -> None:
+    """Write what a report needs into the new folder ``out``.
 
-    The three inputs are produced first in a new folder of this run: the
-    partner panel's clean and feature tables as CSV, and the forest benchmark.
+    That is the partner panel's ``clean_panel`` and ``features`` as CSV, and the forest benchmark in ``bench``.
     """
     from panelwright.plans.backtest import forest_bench
+
+    clean = P.partner_clean(spark, data_dir, entities, start, end)
+    csv_files.write_csv(clean, f"{out}/clean_panel")
+    feats = features.make_features(csv_files.read_csv(spark, f"{out}/clean_panel", clean.schema), P.CORE, 3)
+    csv_files.write_csv(feats, f"{out}/features")
+    forest_bench(spark, csv_files.read_csv(spark, f"{out}/features", feats.schema), f"{out}/bench")
+
+
+def report_command(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
+    """The entity list and one accuracy line per entity, from saved results.
+
+    ``saved`` is a folder that :func:`save_benchmark` filled; the report fails
+    when one of its tables is missing.  Without it the benchmark runs first.
+    """
     from panelwright.plans.report import render_report
 
-    base = fresh_path(spark, "report")
-    clean_path, feat_path, bench_dir = f"{base}/clean_panel", f"{base}/features", f"{base}/bench"
-    feats = P.partner_features(spark, data_dir)
-    csv_files.write_csv(P.partner_clean(spark, data_dir), clean_path)
-    csv_files.write_csv(feats, feat_path)
-    forest_bench(spark, feats, bench_dir)
-    return render_report(spark, clean_path, feat_path, f"{bench_dir}/metrics")
+    if saved is None:
+        saved = fresh_path(spark, "report")
+        save_benchmark(spark, data_dir, saved)
+    return render_report(spark, f"{saved}/clean_panel", f"{saved}/features", f"{saved}/bench/metrics")
 
 
 # ---------------------------------------------------------------- streams
@@ -565,46 +577,47 @@ def _landing_path(spark: SparkSession, data_dir: str) -> str:
     return path if fs.getFileStatus(hpath).isDirectory() else f"{data_dir.rstrip('/')}/observations[.]parquet"
 
 
-def _run_stream(spark: SparkSession, data_dir: str, name: str, build, key: list[str], mode: str = "update") -> DataFrame:
+def _run_stream(spark: SparkSession, data_dir: str, name: str, build, key: list[str], out: str | None, mode: str = "update") -> DataFrame:
+    """Run a stream over all that has landed; ``out`` keeps its table and checkpoint for the next call."""
     from panelwright.streaming import observations as so
 
-    base = fresh_path(spark, "streams", name)
+    base = out or fresh_path(spark, "streams", name)
     stream = so.read_landing(spark, _landing_path(spark, data_dir))
     q = so.run_to_table(build(stream), f"{base}/checkpoint", f"{base}/table", key, mode)
     q.awaitTermination()
     return so.latest_table(spark, f"{base}/table")
 
 
-def stream_landing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_landing_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rows and late rows per run and fetch hour, maintained while records land."""
     from panelwright.streaming.observations import landing_counts
 
-    return _run_stream(spark, data_dir, "landing_counts", landing_counts, ["run_id", "hour"]).select(
+    return _run_stream(spark, data_dir, "landing_counts", landing_counts, ["run_id", "hour"], out).select(
         "run_id", "hour", "n_rows", "n_late"
     )
 
 
-def stream_first_arrival_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_arrival_dedup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """First arrival per run, entity, indicator and year, maintained while records land."""
     from panelwright.streaming.observations import first_arrival
 
-    return _run_stream(spark, data_dir, "first_arrival", first_arrival, records.DEDUP_KEY).select(
+    return _run_stream(spark, data_dir, "first_arrival", first_arrival, records.DEDUP_KEY, out).select(
         "run_id", "entity", "indicator_code", "period", "value", "obs_id"
     )
 
 
-def stream_current_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_panel(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Current long panel, maintained while records land (late landings applied)."""
     from panelwright.streaming.observations import current_panel_updates
 
     runs = read_table(spark, data_dir, "fetch_runs")
     return _run_stream(
-        spark, data_dir, "current_panel", lambda s: current_panel_updates(s, runs), vintage.PANEL_KEY
+        spark, data_dir, "current_panel", lambda s: current_panel_updates(s, runs), vintage.PANEL_KEY, out
     ).select("entity", "indicator_code", "period", "value", "run_id")
 
 
-def stream_hourly_counts_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_counts_with_watermark(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rows per fetch hour; each hour closes one day after it (watermark), later rows dropped."""
     from panelwright.streaming.observations import hourly_counts_with_watermark
 
-    return _run_stream(spark, data_dir, "hourly_watermark", hourly_counts_with_watermark, ["hour_start"], "append")
+    return _run_stream(spark, data_dir, "hourly_watermark", hourly_counts_with_watermark, ["hour_start"], out, "append")

@@ -6,6 +6,8 @@ columns and pushes filters into the scan) and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,11 +44,24 @@ def bulk_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bulk_features(spark: SparkSession, data_dir: str, start: int | None = START_PERIOD, lags: int = 3):
-    """Clean panel and feature table of every (run, entity) series."""
-    clean = fill.clean_panel(bulk_panel(spark, data_dir), CORE, start, None, ("run_id", "entity"))
-    feats = features.make_features(clean, CORE, lags, ("run_id", "entity"))
-    return clean, feats
+def of_entities(panel_df: DataFrame, entities: Sequence[str] | None) -> DataFrame:
+    """The panel of the named entities (any case, padded or not), or all of it for None."""
+    if entities is None:
+        return panel_df
+    return panel_df.where(F.col("entity").isin([code.strip().upper() for code in entities]))
+
+
+def bulk_clean(
+    spark: SparkSession, data_dir: str, entities: Sequence[str] | None = None,
+    start: int | None = START_PERIOD, end: int | None = None,
+) -> DataFrame:
+    """Gap-filled panel of every (run, entity) series."""
+    return fill.clean_panel(of_entities(bulk_panel(spark, data_dir), entities), CORE, start, end, ("run_id", "entity"))
+
+
+def bulk_features(clean: DataFrame, lags: int = 3) -> DataFrame:
+    """Lags and differences of every (run, entity) series of :func:`bulk_clean`."""
+    return features.make_features(clean, CORE, lags, ("run_id", "entity"))
 
 
 def partner_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +73,18 @@ def partner_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.first_delivery_panel(partner_raw(spark, data_dir))
 
 
-def partner_clean(spark: SparkSession, data_dir: str, start: int | None = START_PERIOD, end: int | None = None) -> DataFrame:
-    return fill.clean_panel(partner_panel(spark, data_dir), CORE, start, end)
+def partner_clean(
+    spark: SparkSession, data_dir: str, entities: Sequence[str] | None = None,
+    start: int | None = START_PERIOD, end: int | None = None,
+) -> DataFrame:
+    return fill.clean_panel(of_entities(partner_panel(spark, data_dir), entities), CORE, start, end)
 
 
-def partner_features(spark: SparkSession, data_dir: str, lags: int = 3) -> DataFrame:
-    return features.make_features(partner_clean(spark, data_dir), CORE, lags)
+def partner_features(
+    spark: SparkSession, data_dir: str, entities: Sequence[str] | None = None,
+    start: int | None = START_PERIOD, end: int | None = None, lags: int = 3,
+) -> DataFrame:
+    return features.make_features(partner_clean(spark, data_dir, entities, start, end), CORE, lags)
 
 
 def partner_splits(spark: SparkSession, data_dir: str, ratio: float = 0.15) -> DataFrame:

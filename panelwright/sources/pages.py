@@ -40,10 +40,6 @@ _TEXT_FIELD_NUMBER = (
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
-class InvalidPageError(ValueError):
-    """Raised when a body that must be a response is not a two-element JSON array."""
-
-
 def _vtype(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -151,22 +147,6 @@ def response_meta(pages: DataFrame, attempts: DataFrame | None = None) -> DataFr
     return _best_attempt(a.drop("reason"))
 
 
-def require_valid(pages: DataFrame) -> DataFrame:
-    """Fail the job when a status-200 body is not a two-element JSON array.
-
-    Use on sources where every 200 response must be well formed; the default
-    replay treats such bodies as failed attempts and retries are expected.
-    """
-    checked = with_parsed_body(pages)
-    return checked.withColumn(
-        "is_valid",
-        F.when(
-            (F.col("http_status") == 200) & ~F.col("is_valid"),
-            F.raise_error(F.concat(F.lit("body of page_id "), F.col("page_id").cast("string"), F.lit(" is not a two-element JSON array"))),
-        ).otherwise(F.col("is_valid")),
-    )
-
-
 def walk_requests(responses: DataFrame, request_key: list[str] | None = None) -> DataFrame:
     """Mark the pages each request reads and whether the request completes.
 
@@ -180,7 +160,7 @@ def walk_requests(responses: DataFrame, request_key: list[str] | None = None) ->
     stop = F.col("meta_page") * F.col("meta_per_page") >= F.col("meta_total")
     with_stop = responses.withColumn("last_page", F.min(F.when(stop, F.col("page"))).over(g))
     counted = with_stop.withColumn(
-        "_have", F.count(F.when((F.col("page") >= 1) & (F.col("page") <= F.col("last_page")), 1)).over(g)
+        "_have", F.size(F.collect_set(F.when((F.col("page") >= 1) & (F.col("page") <= F.col("last_page")), F.col("page"))).over(g))
     )
     ok = F.col("last_page").isNotNull() & (F.col("_have") == F.col("last_page"))
     return (
@@ -332,7 +312,6 @@ def page_validation_report(pages: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "InvalidPageError",
 
     "attempt_meta",
     "failed_requests",
@@ -346,7 +325,6 @@ __all__ = [
     "replay",
     "request_status",
     "response_meta",
-    "require_valid",
     "walk_requests",
     "walked_records",
 ]

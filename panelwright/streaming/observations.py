@@ -119,14 +119,6 @@ def run_to_table(query_df: DataFrame, checkpoint: str, table: str, key: list[str
     return writer.start()
 
 
-def run_to_memory(query_df: DataFrame, name: str, checkpoint: str, output_mode: str = "complete"):
-    """Run a streaming aggregate to completion into an in-memory table (small results, tests)."""
-    return (
-        query_df.writeStream.outputMode(output_mode).format("memory").queryName(name)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-
-
 def latest_table(spark: SparkSession, table: str) -> DataFrame:
     from panelwright.plans.merge import committed_versions, version_path
 
