@@ -309,10 +309,7 @@ def page_validation_report(pages: DataFrame) -> DataFrame:
     )
 
 
-
-
 __all__ = [
-
     "attempt_meta",
     "failed_requests",
     "invalid_bodies",

@@ -7,6 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from panelwright.sources import pages as pg
+from panelwright.sources.paged_source import incomplete_requests
 
 SCHEMA = "page_id long, run_id long, request_code string, indicator_code string, page int, attempt int, http_status int, body string"
 
@@ -88,3 +89,32 @@ def test_invalid_bodies_raise_by_default_or_go_to_quarantine(spark):
     got = {r.page_id: r.reason for r in pg.invalid_bodies(pages.unionByName(more)).collect()}
     # Status 503 and 429 bodies are failed attempts, not invalid responses.
     assert got == {5: "wrong_length", 20: "not_json", 21: "not_array"}
+
+
+def test_page_report_counts_attempts_and_takes_the_last_valid_body(spark):
+    got = {
+        (r.request_code, r.page): (r.attempts, r.outcome, r.final_status, r.n_items)
+        for r in pg.page_validation_report(spark.createDataFrame(ROWS, SCHEMA)).collect()
+    }
+    assert got == {
+        ("usa", 1): (2, "ok", 200, 2), ("usa", 2): (1, "ok", 200, 2), ("deu", 1): (1, "ok", 200, 1),
+        ("deu", 2): (1, "failed", 200, None), ("fra", 1): (1, "ok", 200, 0), ("ita", 1): (3, "ok", 429, 1),
+    }
+
+
+def test_restart_lists_only_requests_without_all_their_pages(spark):
+    # The two pages of ita landed under two spellings, and its first page under both.
+    spelled = [
+        (20, 7, "ita", "B", 1, 1, 200, body(1, 1, 2, [item("ITA", "2001", 1.0)])),
+        (21, 7, "ITA", "B", 1, 1, 200, body(1, 1, 2, [item("ITA", "2001", 1.0)])),
+        (22, 7, " ITA", "B", 2, 1, 200, body(2, 1, 2, [item("ITA", "2000", 1.0)])),
+    ]
+    runs = spark.createDataFrame(
+        [(7, "api", 50, ["usa", "DEU ", "ita", "esp"], ["A", "B"]), (8, "bulk", 50, ["usa"], ["A"])],
+        "run_id long, mode string, per_page int, requested_codes array<string>, indicator_codes array<string>",
+    )
+    got = incomplete_requests(runs, spark.createDataFrame(ROWS + spelled, SCHEMA)).collect()
+    assert {(r.run_id, r.entity, r.indicator_code): r.reason for r in got} == {
+        (7, "DEU", "A"): "failed", (7, "USA", "B"): "never_requested", (7, "DEU", "B"): "never_requested",
+        (7, "ESP", "A"): "never_requested", (7, "ESP", "B"): "never_requested",
+    }

@@ -110,3 +110,24 @@ def test_cross_validation_scans_its_rows_once_and_counts_them(spark, new_folder)
     assert scored._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
     # 20 feature rows: 17 train, in five folds of two test rows each.
     assert sorted((r.fold, r.n_train, r.n_test) for r in scored.collect()) == [(k, 7 + 2 * k, 2) for k in range(5)]
+
+
+def test_approximate_summaries_stay_close_to_exact_ones(spark, small):
+    values: dict[tuple, list] = {}
+    for r in jobs.current_panel(spark, small).where("value is not null").collect():
+        values.setdefault((r.indicator_code, r.period), []).append(r.value)
+    got = jobs.approx_cross_section_quantiles(spark, small).collect()
+    assert {(r.indicator_code, r.period) for r in got} == set(values)
+    for r in got:
+        exact = sorted(values[r.indicator_code, r.period])
+        assert r.n == len(exact)
+        for share, value in ((0.1, r.p10), (0.5, r.p50), (0.9, r.p90)):
+            below, upto = sum(v < value for v in exact), sum(v <= value for v in exact)
+            assert value in exact and below - 1 <= share * len(exact) * 1.01 and upto + 1 >= share * len(exact) * 0.99
+
+    reporting: dict[str, set] = {}
+    for r in P.per_run_first(spark, small).collect():
+        reporting.setdefault(r.indicator_code, set()).update([r.entity] if r.value is not None else [])
+    found = {r.indicator_code: r.n_entities for r in jobs.approx_reporting_entities(spark, small).collect()}
+    assert found.keys() == reporting.keys()
+    assert all(abs(found[code] - len(entities)) <= 0.05 * len(entities) for code, entities in reporting.items())
