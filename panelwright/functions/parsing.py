@@ -65,3 +65,8 @@ def nan_to_null(c: Column | str) -> Column:
     """NaN becomes null, so that gap filling and completeness treat it as missing."""
     x = _col(c)
     return F.when(~F.isnan(x), x)
+
+
+def finite_or_null(c: Column | str) -> Column:
+    """NaN and infinities as null (NaN compares above infinity in Spark)."""
+    return F.when(F.abs(_col(c)) < F.lit(float("inf")), _col(c))

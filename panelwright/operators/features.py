@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelwright.functions.parsing import finite_or_null
 from panelwright.operators.panel import drop_incomplete
 
 # Names of the first-difference columns of the two core indicators.
@@ -68,6 +69,29 @@ def make_features(
     return drop_incomplete(out, value_cols)
 
 
+def past_features(
+    panel: DataFrame, target: str = "gdp_growth", columns: Sequence[str] = ("inflation", "gdp_growth"), lags: int = 3
+) -> DataFrame:
+    """The target as reported, beside lags of the indicators that only look back.
+
+    Gaps in the lagged values are filled forward, never backward, and the target
+    is not filled.  Every entity gets one more row (``ahead``), the year after its
+    last one, whose target is null.  Output: ``entity, period, ahead, <target>, <lags>``.
+    """
+    series = Window.partitionBy("entity").orderBy("period")
+    is_last = F.lead("period").over(series).isNull()
+    ahead = F.explode(F.when(F.col("is_last"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False))))
+    rows = panel.select("entity", "period", *[finite_or_null(c).alias(c) for c in columns], is_last.alias("is_last")).withColumn("ahead", ahead)
+    rows = rows.select(
+        "entity", (F.col("period") + F.col("ahead").cast("int")).alias("period"), "ahead",
+        *[F.when(~F.col("ahead"), F.col(c)).alias(c) for c in columns],
+    )
+    so_far = series.rowsBetween(Window.unboundedPreceding, 0)
+    known = rows.select("entity", "period", "ahead", target, *[F.last(c, ignorenulls=True).over(so_far).alias(f"known_{c}") for c in columns])
+    past = [F.lag(f"known_{c}", k).over(series).alias(f"{c}_lag{k}") for k in range(1, lags + 1) for c in columns]
+    return known.select("entity", "period", "ahead", target, *past)
+
+
 def feature_columns(df: DataFrame, target: str = "gdp_growth", keys: Sequence[str] = ("entity", "period")) -> list[str]:
     """All value columns but the target, in table order.
 

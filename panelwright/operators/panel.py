@@ -50,6 +50,18 @@ def requested_entities(runs: DataFrame) -> DataFrame:
     )
 
 
+def as_requested(panel_df: DataFrame, runs: DataFrame) -> DataFrame:
+    """Rows of each run's panel that the run asked for.
+
+    ``panel_df`` has ``run_id, mode, entity, period``.  A run keeps the entities it
+    named (any case, padded or repeated) between its two years; a null year is open.
+    """
+    asked = runs.select("run_id", "mode", "start_period", "end_period", F.explode("requested_codes").alias("raw"))
+    asked = asked.withColumn("entity", nonempty_key_code("raw")).where("entity is not null").drop("raw").distinct()
+    inside = (F.col("period") >= F.coalesce("start_period", "period")) & (F.col("period") <= F.coalesce("end_period", "period"))
+    return panel_df.join(asked, ["run_id", "mode", "entity"]).where(inside).select(*panel_df.columns)
+
+
 def filter_entities(df: DataFrame, entities: DataFrame, column: str = "entity_code") -> DataFrame:
     """Rows whose ``column`` is in ``entities`` (a one-column table), each row once.
 

@@ -15,7 +15,9 @@ evaluated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwright.operators import features, metrics, models, splits
@@ -25,6 +27,8 @@ FEATURES = [
     "inflation", "inflation_lag1", "gdp_growth_lag1", "inflation_lag2", "gdp_growth_lag2",
     "inflation_lag3", "gdp_growth_lag3", "dinflation", "dgdp",
 ]
+#: What is known before the predicted year begins.
+PAST_FEATURES = features.lag_columns(P.CORE, 3)
 MIN_FOLD_TRAIN = 6
 
 
@@ -54,33 +58,37 @@ def naive_backtest(split_rows: DataFrame) -> DataFrame:
     return _assemble(_entity_counts(split_rows), scores, test)
 
 
-def model_rows(split_rows: DataFrame) -> DataFrame:
+def model_rows(split_rows: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
     """``entity, period, split, features, label`` for the model jobs."""
-    return features.feature_label_split(split_rows, "gdp_growth", FEATURES, ("entity", "period", "split", "pos", "cutoff"))
+    return features.feature_label_split(split_rows, "gdp_growth", columns, ("entity", "period", "split", "pos", "cutoff"))
 
 
-def fold_model_rows(split_rows: DataFrame, k: int = 5) -> DataFrame:
-    return features.feature_label_split(splits.expanding_folds(split_rows, k), "gdp_growth", FEATURES, ("entity", "period", "fold", "role"))
+def fold_model_rows(split_rows: DataFrame, k: int = 5, columns: Sequence[str] = FEATURES) -> DataFrame:
+    return features.feature_label_split(splits.expanding_folds(split_rows, k), "gdp_growth", columns, ("entity", "period", "fold", "role"))
 
 
-def cross_validate(split_rows: DataFrame, n_trees: int = models.N_TREES, seed: int = models.SEED) -> DataFrame:
+def cross_validate(
+    split_rows: DataFrame, n_trees: int = models.N_TREES, seed: int = models.SEED, columns: Sequence[str] = FEATURES
+) -> DataFrame:
     """Forest per (entity, fold) on the fold's training rows, scored on its test block."""
-    preds = models.fit_and_predict(fold_model_rows(split_rows), ("entity", "fold"), n_trees, seed)
+    preds = models.fit_and_predict(fold_model_rows(split_rows, columns=columns), ("entity", "fold"), n_trees, seed)
     scores = preds.groupBy("entity", "fold").agg(
         F.max("n_train").alias("n_train"), F.count("*").cast("int").alias("n_test"), metrics.rmse_agg().alias("rmse")
     )
     return scores.withColumn("score", -F.col("rmse"))
 
 
-def fit_holdout_models(split_rows: DataFrame, n_trees: int = models.N_TREES, seed: int = models.SEED) -> DataFrame:
+def fit_holdout_models(
+    split_rows: DataFrame, n_trees: int = models.N_TREES, seed: int = models.SEED, columns: Sequence[str] = FEATURES
+) -> DataFrame:
     """Model table of one forest per entity, fitted on its training rows only."""
-    train = model_rows(split_rows).where(F.col("split") == "train")
+    train = model_rows(split_rows, columns).where(F.col("split") == "train")
     return models.fit_models(train, ("entity",), n_trees, seed)
 
 
-def predict_holdout(model_table: DataFrame, split_rows: DataFrame) -> DataFrame:
+def predict_holdout(model_table: DataFrame, split_rows: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
     """Hold-out rows scored with their entity's forest (observed lags, not recursive)."""
-    test = model_rows(split_rows).where(F.col("split") == "test")
+    test = model_rows(split_rows, columns).where(F.col("split") == "test")
     return models.predict_with_models(model_table, test, ("entity",))
 
 
@@ -97,6 +105,7 @@ def forest_bench(
     ratio: float = 0.15,
     n_trees: int = models.N_TREES,
     seed: int = models.SEED,
+    columns: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """The forest benchmark; writes the split rows, model table, predictions and metrics under ``out_dir``.
 
@@ -112,11 +121,11 @@ def forest_bench(
     counts = _entity_counts(pos)
     ok_rows = pos.where(F.col("cutoff") >= F.lit(MIN_FOLD_TRAIN))
 
-    model_table = write_models(spark, fit_holdout_models(ok_rows, n_trees, seed), f"{out_dir}/models")
-    preds = predict_holdout(model_table, ok_rows)
+    model_table = write_models(spark, fit_holdout_models(ok_rows, n_trees, seed, columns), f"{out_dir}/models")
+    preds = predict_holdout(model_table, ok_rows, columns)
     preds.write.parquet(f"{out_dir}/predictions")
     preds = spark.read.parquet(f"{out_dir}/predictions")
-    scores = cross_validate(ok_rows, n_trees, seed)
+    scores = cross_validate(ok_rows, n_trees, seed, columns)
 
     ok = _assemble(counts.join(ok_rows.select("entity").distinct(), "entity", "left_semi"), scores, preds)
     short = counts.join(ok_rows.select("entity").distinct(), "entity", "left_anti")
@@ -129,3 +138,37 @@ def forest_bench(
     ).select("entity", "status", "n_train", "n_test", "cv_mean", "cv_std", "rmse_test", "r2_test")
     out.write.parquet(f"{out_dir}/metrics")
     return spark.read.parquet(f"{out_dir}/metrics")
+
+
+def past_only_bench(spark: SparkSession, past_rows: DataFrame, out_dir: str, n_trees: int = models.N_TREES) -> DataFrame:
+    """The forest benchmark on :func:`features.past_features`, beside the persistence forecast's hold-out error.
+
+    No feature holds a value of the predicted year or a later one, so the
+    scores tell how well growth is forecast.
+    """
+    rows = features.drop_incomplete(past_rows, ["gdp_growth", *PAST_FEATURES]).drop("ahead")
+    scores = forest_bench(spark, rows, out_dir, n_trees=n_trees, columns=PAST_FEATURES)
+    test = spark.read.parquet(f"{out_dir}/split_rows").where(F.col("split") == "test")
+    naive = test.groupBy("entity").agg(metrics.rmse_agg("gdp_growth", "gdp_growth_lag1").alias("rmse_naive"))
+    beside = F.when(F.col("status") == "ok", F.col("rmse_naive")).alias("rmse_naive")
+    scores.join(naive, "entity", "left").select(*scores.columns, beside).write.parquet(f"{out_dir}/metrics_beside_naive")
+    return spark.read.parquet(f"{out_dir}/metrics_beside_naive")
+
+
+def next_forecasts(past_rows: DataFrame, n_trees: int = models.N_TREES, seed: int = models.SEED) -> DataFrame:
+    """Growth in the year after each entity's last row: ``entity, target_period, n_train, prediction``.
+
+    All complete rows of the entity train its forest.  The prediction is null
+    for fewer than six of them, or when a lag of the target year is missing.
+    """
+    complete = F.lit(True)
+    for column in PAST_FEATURES:
+        complete = complete & F.col(column).isNotNull()
+    trains = complete & ~F.col("ahead") & F.col("gdp_growth").isNotNull()
+    n_train = F.count(F.when(trains, 1)).over(Window.partitionBy("entity")).cast("int")
+    rows = past_rows.select("*", n_train.alias("known")).where(F.col("ahead") | trains)
+    usable = rows.where(complete & (F.col("known") >= MIN_FOLD_TRAIN)).withColumn("role", F.when(F.col("ahead"), "test").otherwise("train"))
+    usable = features.feature_label_split(usable, "gdp_growth", PAST_FEATURES, ("entity", "period", "role"))
+    found = models.fit_and_predict(usable, ("entity",), n_trees, seed).select("entity", "prediction")
+    targets = rows.where("ahead").select("entity", F.col("period").alias("target_period"), F.col("known").alias("n_train"))
+    return targets.join(found, "entity", "left").select("entity", "target_period", "n_train", "prediction")

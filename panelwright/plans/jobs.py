@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from panelwright.functions.codes import key_code, request_code_of
 from panelwright.functions.parsing import parse_period as parse_period_col
 from panelwright.functions.parsing import parse_value as parse_value_col
-from panelwright.operators import align, features, fill, forecasts, metrics, panel, quality, records, reports, splits, vintage
+from panelwright.operators import align, compare, features, fill, forecasts, metrics, panel, quality, records, reports, splits, vintage
 from panelwright.plans import pipelines as P
 from panelwright.session import fresh_path
 from panelwright.sources import csv_files, pages as pg
@@ -179,6 +179,25 @@ def fetch_command(
     return csv_files.read_csv(spark, f"{base}/features", feats.schema)
 
 
+def fetch_as_requested(
+    spark: SparkSession, data_dir: str, entities: Sequence[str] | None = None, start: int | None = None, end: int | None = None
+) -> DataFrame:
+    """Feature table of every download run, cut to the entities and years that the run asked for.
+
+    Bulk runs are built from their records and api runs from their pages, whose
+    failed requests go to their own table.  ``entities``, ``start`` and ``end``
+    narrow all runs further.  Writes the clean panel and the feature table.
+    """
+    base = fresh_path(spark, "fetch_as_requested")
+    landed = P.bulk_panel(spark, data_dir).withColumn("mode", F.lit("bulk")).unionByName(
+        fetch_panel_from_pages(spark, data_dir).withColumn("mode", F.lit("api"))
+    )
+    asked = panel.as_requested(landed, read_table(spark, data_dir, "fetch_runs")).drop("mode")
+    fill.clean_panel(P.of_entities(asked, entities), P.CORE, start, end, ("run_id", "entity")).write.parquet(f"{base}/clean_panel")
+    P.bulk_features(spark.read.parquet(f"{base}/clean_panel")).write.parquet(f"{base}/features")
+    return spark.read.parquet(f"{base}/features")
+
+
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetch feature table written as headered CSV and read back."""
     feats = P.bulk_features(P.bulk_clean(spark, data_dir))
@@ -469,6 +488,18 @@ def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_codes(sources, read_table(spark, data_dir, "geo_entities"))
 
 
+def reconcile_partner_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partner's values beside the downloaded current panel, each pair with a status."""
+    names = F.create_map(*[F.lit(x) for pair in align.CORE_INDICATORS for x in pair])
+    current = current_panel(spark, data_dir).where(F.col("indicator_code").isin([code for code, _ in align.CORE_INDICATORS]))
+    return compare.reconcile(P.partner_panel(spark, data_dir), current.withColumn("indicator", names[F.col("indicator_code")]), P.CORE)
+
+
+def inflation_growth_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How growth moves with inflation of the same year and of one to three years before."""
+    return compare.lead_lag(P.partner_panel(spark, data_dir), "inflation", "gdp_growth")
+
+
 # ---------------------------------------------------------------- forests
 
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -535,6 +566,39 @@ def bench_command(
     return forest_bench(spark, P.partner_features(spark, data_dir, entities, start, end), fresh_path(spark, "bench"))
 
 
+def forest_holdout_r2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy table: R2 and RMSE of each entity's hold-out predictions."""
+    return predict_holdout(spark, data_dir).groupBy("entity").agg(
+        F.count("*").cast("int").alias("n_test"), metrics.rmse_agg().alias("rmse_test"), metrics.r2_agg().alias("r2_test")
+    )
+
+
+def backtest_leak_free(
+    spark: SparkSession, data_dir: str, entities: Sequence[str] | None = None,
+    start: int | None = P.START_PERIOD, end: int | None = None,
+) -> DataFrame:
+    """Forest benchmark on past values only, beside the persistence forecast.
+
+    ``bench_command`` also feeds the forest values of the predicted year; the
+    scores here measure forecasting skill.
+    """
+    from panelwright.plans.backtest import past_only_bench
+
+    return past_only_bench(spark, P.partner_past(spark, data_dir, entities, start, end), fresh_path(spark, "bench_past"))
+
+
+def forecast_next_period(
+    spark: SparkSession, data_dir: str, entities: Sequence[str] | None = None, start: int | None = P.START_PERIOD
+) -> DataFrame:
+    """Each entity's growth in the first year without data; written as the forecast table."""
+    from panelwright.plans.backtest import next_forecasts
+
+    base = fresh_path(spark, "forecast")
+    P.partner_past(spark, data_dir, entities, start).write.parquet(f"{base}/rows")
+    next_forecasts(spark.read.parquet(f"{base}/rows")).write.parquet(f"{base}/forecasts")
+    return spark.read.parquet(f"{base}/forecasts")
+
+
 def save_benchmark(
     spark: SparkSession, data_dir: str, out: str, entities: Sequence[str] | None = None,
     start: int | None = P.START_PERIOD, end: int | None = None,

@@ -87,6 +87,15 @@ def partner_features(
     return features.make_features(partner_clean(spark, data_dir, entities, start, end), CORE, lags)
 
 
+def partner_past(
+    spark: SparkSession, data_dir: str, entities: Sequence[str] | None = None,
+    start: int | None = START_PERIOD, end: int | None = None,
+) -> DataFrame:
+    """Growth as reported and what was known before each year, with a row for the year to come."""
+    chosen = panel.filter_period_range(of_entities(partner_panel(spark, data_dir), entities), start, end)
+    return features.past_features(chosen)
+
+
 def partner_splits(spark: SparkSession, data_dir: str, ratio: float = 0.15) -> DataFrame:
     """Feature rows with ``pos``, ``n``, ``cutoff`` and ``split``."""
     return splits.holdout_split(partner_features(spark, data_dir), ratio)
