@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.codes import key_code
-
+from panelwright.operators.records import keyed_records
 
 
 def coverage_matrix(panel: DataFrame, series: Sequence[str] = ("entity", "indicator_code")) -> DataFrame:
@@ -88,24 +88,27 @@ def orphan_codes(sources: dict[str, DataFrame], register: DataFrame) -> DataFram
     return allc.where(F.col("code").isNotNull()).join(known, "code", "left_anti").select("source", "code", "n_rows")
 
 
-def bulk_run_summary(runs: DataFrame, classified: DataFrame, obs: DataFrame, late_hours: int = 24) -> DataFrame:
+def bulk_run_summary(runs: DataFrame, obs: DataFrame, late_hours: int = 24) -> DataFrame:
     """Per bulk run: rows landed, counted, rejected by reason, and landed late.
 
-    ``classified`` comes from :func:`panelwright.operators.records.classify_records`;
-    counted rows are those with no structural reason (a bad value still counts).
+    The first record of each key counts, even with a bad value; the others are
+    duplicates.  Records are read once and summed per key, then per run.
     """
     late = F.col("loaded_at") > F.col("fetched_at") + F.expr(f"INTERVAL {late_hours} HOURS")
-    lateness = obs.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_rows"), F.count(F.when(late, 1)).alias("n_late"))
-    reasons = classified.groupBy("run_id").agg(
-        F.count(F.when(F.col("reason").isNull() | (F.col("reason") == "bad_value"), 1)).alias("n_counted"),
-        F.count(F.when(F.col("reason") == "code_mismatch", 1)).alias("n_code_mismatch"),
-        F.count(F.when(F.col("reason") == "bad_period", 1)).alias("n_bad_period"),
-        F.count(F.when(F.col("reason") == "duplicate", 1)).alias("n_duplicate"),
+    valid = F.col("rejected").isNull()
+    key = [F.when(valid, F.col(c)).alias(c) for c in ("entity", "indicator_code", "period")]
+    per_key = keyed_records(obs).groupBy("run_id", "rejected", *key).agg(F.count("*").alias("n"), F.count(F.when(late, 1)).alias("late"))
+    per_run = per_key.groupBy("run_id").agg(
+        F.sum("n").alias("n_rows"),
+        F.count(F.when(valid, 1)).alias("n_counted"),
+        F.sum(F.when(F.col("rejected") == "code_mismatch", F.col("n"))).alias("n_code_mismatch"),
+        F.sum(F.when(F.col("rejected") == "bad_period", F.col("n"))).alias("n_bad_period"),
+        F.sum(F.when(valid, F.col("n") - 1)).alias("n_duplicate"),
+        F.sum("late").alias("n_late"),
     )
     bulk = runs.where(F.col("mode") == "bulk").select("run_id", F.col("finished_at").isNull().alias("stopped"))
-    out = bulk.join(lateness, "run_id", "left").join(reasons, "run_id", "left")
-    counts = ["n_rows", "n_counted", "n_code_mismatch", "n_bad_period", "n_duplicate", "n_late"]
-    return out.select("run_id", "stopped", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+    counts = [c for c in per_run.columns if c != "run_id"]
+    return bulk.join(per_run, "run_id", "left").select("run_id", "stopped", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
 def observation_codes(obs: DataFrame) -> DataFrame:

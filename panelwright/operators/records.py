@@ -76,6 +76,14 @@ def project_observations(candidates: DataFrame, catalog: DataFrame) -> DataFrame
     )
 
 
+def keyed_records(obs: DataFrame) -> DataFrame:
+    """Landed records with ``entity`` and ``period``, and why a record is ``rejected`` by itself (or null)."""
+    mismatch = F.col("record_code").isNull() | (F.col("record_code") != F.col("entity"))
+    return obs.withColumns({"entity": key_code("request_code"), "period": parse_period("date_text")}).withColumn(
+        "rejected", F.when(mismatch, F.lit("code_mismatch")).when(F.col("period").isNull(), F.lit("bad_period"))
+    )
+
+
 def classify_records(obs: DataFrame) -> DataFrame:
     """Tag each landed record with the first rule it breaks (or null).
 
@@ -87,18 +95,11 @@ def classify_records(obs: DataFrame) -> DataFrame:
     Duplicates are found by joining on the unique ``obs_id`` of each key's
     winner, so no task ever holds a whole hot key.
     """
-    e = key_code("request_code")
-    base = obs.select(
-        "obs_id", "run_id", "indicator_code", "record_code", "date_text", "value_text",
-        e.alias("entity"), parse_period("date_text").alias("period"),
-    ).withColumn(
-        "pre_reason",
-        F.when(F.col("record_code").isNull() | (F.col("record_code") != F.col("entity")), F.lit("code_mismatch"))
-        .when(F.col("period").isNull(), F.lit("bad_period")),
-    )
+    bad_value = F.col("value_text").isNotNull() & ~is_number_text("value_text")
+    base = keyed_records(obs).select("obs_id", *DEDUP_KEY, "rejected", bad_value.alias("bad_value"))
     winners = (
-        base.where(F.col("pre_reason").isNull())
-        .groupBy("run_id", "entity", "indicator_code", "period")
+        base.where(F.col("rejected").isNull())
+        .groupBy(*DEDUP_KEY)
         .agg(F.min("obs_id").alias("obs_id"))
         .select("obs_id", F.lit(True).alias("is_winner"))
     )
@@ -106,13 +107,13 @@ def classify_records(obs: DataFrame) -> DataFrame:
     return tagged.withColumn(
         "reason",
         F.coalesce(
-            F.col("pre_reason"),
+            F.col("rejected"),
             F.when(F.col("is_winner").isNull(), F.lit("duplicate")),
-            F.when(F.col("value_text").isNotNull() & ~is_number_text("value_text"), F.lit("bad_value")),
+            F.when(F.col("bad_value"), F.lit("bad_value")),
         ),
-    ).drop("pre_reason")
+    ).select("obs_id", "run_id", "reason")
 
 
 def quarantine_bad_records(obs: DataFrame) -> DataFrame:
     """Rejected or suspect records with their single reason: ``obs_id, run_id, reason``."""
-    return classify_records(obs).where(F.col("reason").isNotNull()).select("obs_id", "run_id", "reason")
+    return classify_records(obs).where(F.col("reason").isNotNull())

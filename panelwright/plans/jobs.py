@@ -474,8 +474,7 @@ def approx_reporting_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bulk run: records landed, accepted, quarantined by reason and landed late."""
-    obs = P.observations(spark, data_dir)
-    return quality.bulk_run_summary(read_table(spark, data_dir, "fetch_runs"), records.classify_records(obs), obs)
+    return quality.bulk_run_summary(read_table(spark, data_dir, "fetch_runs"), P.observations(spark, data_dir))
 
 
 def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
