@@ -67,8 +67,7 @@ def dedup_keep_first(candidates: DataFrame, key: list[str] | None = None) -> Dat
 def project_observations(candidates: DataFrame, catalog: DataFrame) -> DataFrame:
     """Label each candidate with its indicator's alias; codes without an alias drop out.
 
-    The catalog is a small dimension table; it is broadcast after a row-count
-    check, and joined by shuffle if it ever grows past the limit.
+    Spark picks the join from the catalog's measured size.
     """
     aliases = catalog.where(F.col("alias").isNotNull()).select("indicator_code", F.col("alias").alias("indicator"))
     return candidates.join(aliases, "indicator_code").select(

@@ -73,8 +73,7 @@ def first_arrival(stream: DataFrame) -> DataFrame:
 def current_panel_updates(stream: DataFrame, runs: DataFrame) -> DataFrame:
     """Running winner per (entity, indicator, period) across runs.
 
-    The stream is joined to the static run register (broadcast after a size
-    check); within the winning run the smallest ``obs_id`` counts.  The
+    The stream is joined to the static run register; within the winning run the smallest ``obs_id`` counts.  The
     aggregate's ordering is (run rank, -obs_id), so it equals first arrival
     within a run followed by latest run across runs.
     """
