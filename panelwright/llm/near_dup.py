@@ -16,6 +16,8 @@ of a region are confirmed, refused, or already connected.
 
 Texts without words have an empty set and are linked with nothing.  Null texts
 count as empty.  A missing id sorts last; rows that repeat a text are copies.
+Ids may be missing or repeated: every row has a number of its own, by which it is
+kept or dropped.
 """
 
 from __future__ import annotations
@@ -82,8 +84,8 @@ def _sketch(words: int):
                 bits.append(values.astype(np.uint8).tobytes())
             else:
                 keys.append(None), signs.append(None), bits.append(None)
-        columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), *(pa.array(x, pa.binary()) for x in (keys, signs, bits))]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "signature", "bits"])
+        columns = [batch.column("row"), batch.column("doc_id"), pa.array(sizes, pa.int64()), *(pa.array(x, pa.binary()) for x in (keys, signs, bits))]
+        return pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_shingles", "node", "signature", "bits"])
 
     return per_batch(lambda: work)
 
@@ -282,23 +284,23 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
-def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row for each document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as ``document``, with a number ``row`` that is written and so stays the same."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered")
 
-    Documents are linked if the sets of their ``words``-word shingles share
-    ``percent`` per cent of their union.  ``component_id`` is the smallest id
-    that links lead to, and the document with that id is ``kept``.
-    """
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    sketches = stored(texts.mapInArrow(_sketch(words), "doc_id bigint, n_shingles bigint, node binary, signature binary, bits binary"), "signatures")
+
+def _linked(numbered: DataFrame, words: int, percent: int) -> DataFrame:
+    """``row``, ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of each numbered document."""
+    texts = numbered.select("row", "document.doc_id", text_or_empty("document.text").alias("text"))
+    sketches = stored(texts.mapInArrow(_sketch(words), "row bigint, doc_id bigint, n_shingles bigint, node binary, signature binary, bits binary"), "signatures")
     classes = stored(
         sketches.where("node is not null").groupBy("node")
-        .agg(F.min("doc_id").alias("first_id"), F.max("signature").alias("signature"), F.max("bits").alias("bits")),
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")).alias("first"), F.max("signature").alias("signature"), F.max("bits").alias("bits")),
         "classes",
     )
     def sets_of(nodes: DataFrame) -> DataFrame:
-        first = classes.join(nodes, "node", "left_semi").select(F.col("first_id").alias("wanted")).distinct()
-        chosen = texts.join(first, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+        first = classes.join(nodes, "node", "left_semi").select("first.row")
+        chosen = texts.join(first, "row", "left_semi")
         return stored(chosen.mapInArrow(_sets(words), "node binary, shingles array<bigint>"), "shingle_sets")
 
     pairs = stored(candidates(classes, percent / 100), "candidates")
@@ -314,22 +316,33 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     root_a, root_b = (apart.select(F.col("node").alias(n), F.col("root").alias(f"root_{n}")) for n in "ab")
     joined = connected(more.join(root_a, "a").join(root_b, "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
 
-    ids = classes.select("node", "first_id").join(roots, "node", "left").withColumn("below", F.coalesce("root", "node")).drop("root")
+    ids = classes.select("node", "first").join(roots, "node", "left").withColumn("below", F.coalesce("root", "node")).drop("root")
     ids = ids.join(joined.select(F.col("node").alias("below"), "root"), "below", "left").withColumn("root", F.coalesce("root", "below"))
-    lowest = ids.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = ids.join(lowest, "root").select("node", "component_id")
-    component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    lowest = ids.groupBy("root").agg(F.min("first").alias("first"))
+    found = ids.select("node", "root").join(lowest, "root").select("node", F.col("first.doc_id").alias("component_id"), F.col("first.row").alias("kept_row"))
+    alone = F.col("node").isNull()
     return (
-        sketches.select("doc_id", "n_shingles", "node").join(found, "node", "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        sketches.select("row", "doc_id", "n_shingles", "node").join(found, "node", "left")
+        .withColumn("component_id", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")))
+        .select("row", "doc_id", "n_shingles", "component_id", (alone | (F.col("row") == F.col("kept_row"))).alias("kept"))
     )
 
 
+def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row for each document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
+
+    Documents are linked if the sets of their ``words``-word shingles share
+    ``percent`` per cent of their union.  ``component_id`` is the smallest id
+    that links lead to, and the first row with that id is ``kept``.
+    """
+    return _linked(_numbered(docs.select("doc_id", "text")), words, percent).drop("row")
+
+
 def unique_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates; columns stay."""
-    gone = link_near_duplicates(docs, words, percent).where("not kept").select(F.col("doc_id").alias("gone"))
-    return docs.join(gone.distinct(), F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
+    """``docs`` with one row of each group of near duplicates; columns stay."""
+    numbered = _numbered(docs)
+    gone = _linked(numbered, words, percent).where("not kept").select("row")
+    return numbered.join(gone, "row", "left_anti").select("document.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,3 +67,18 @@ def test_one_of_each_group_stays(spark):
     docs = spark.createDataFrame([(None, "alone in the world of words"), (3, text), (2, text.upper()), (5, None), (6, "")], "doc_id long, text string")
     assert {r.doc_id for r in unique_documents(docs).collect()} == {None, 2, 5, 6}
     assert unique_documents(docs.limit(0)).count() == 0
+
+
+def test_missing_and_repeated_ids(spark):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(12)) for x in "abc")
+    rows = [
+        (1, one), (None, one), (None, two), (None, two), (None, "a text that stands alone"),
+        (4, one), (4, three), (5, "a row that occurs twice"), (5, "a row that occurs twice"), (None, None), (None, ""),
+    ]
+    docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, row int")
+    got = unique_documents(docs)
+    assert got.columns == docs.columns
+    want = [(1, one), (None, two), (None, "a text that stands alone"), (4, three), (5, "a row that occurs twice"), (None, None), (None, "")]
+    assert sorted(((r.doc_id, r.text) for r in got.collect()), key=str) == sorted(want, key=str)
+    links = link_near_duplicates(docs).collect()
+    assert len(links) == len(rows) and sum(r.kept for r in links) == len(want)
