@@ -10,8 +10,13 @@ longest item, and every passage is a query.  As in block-max WAND, a block whose
 cannot add up to the limit is passed over unread; in the others every item is
 scored, and all above the limit are retrieved.  What is retrieved is then verified: the share of the
 item's five-word shingles that the passage holds, overall and for question and
-answer.  Without columns of that name an item's first half counts as its
-question and its second half as its answer.
+answer.  A text of fewer words is one shingle of its own length.
+
+A document holds an item if it holds enough of its question and enough of its
+answer, whatever stands between them, or enough of both written as one text.
+The longer of the two is looked for in passages, the other one in the whole
+document.  Items without columns of that name are one text, which decides alone;
+the overlaps of its first and second half are given as question and answer.
 
 Only the benchmark is sent to all tasks, in parts of at most ``PART_ITEMS``
 items.  Null and empty texts hold nothing; items without words are never found.
@@ -47,28 +52,45 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))} if words else set()
 
 
+class Runs:
+    """The runs of words in a text, by length; each length is gathered when first asked for."""
+
+    def __init__(self, words: list[str]):
+        self.words, self.by_length = words, {}
+
+    def share(self, wanted: set[tuple[str, ...]]) -> float:
+        """How much of ``wanted``, the shingles of one text, is held."""
+        if not wanted:
+            return 1.0
+        n = len(next(iter(wanted)))
+        if n not in self.by_length:
+            self.by_length[n] = set(zip(*(self.words[i:] for i in range(n)), strict=False))
+        return len(wanted & self.by_length[n]) / len(wanted)
+
+
 class ItemIndex:
     """Inverted index of items with block maxima, and their shingles for verification."""
 
-    def __init__(self, items: list[tuple[int, str, str]], overlap: float = OVERLAP):
-        """``items``: id, question and answer."""
+    def __init__(self, items: list[tuple[int, str, str]], overlap: float = OVERLAP, halves: bool = False):
+        """``items``: id, question and answer, or with ``halves`` the two halves of one text."""
         items = [(i, (q or "").lower().split(), (a or "").lower().split()) for i, q, a in items]
-        items = [x for x in items if x[1] or x[2]]
-        common = Counter(w for _, q, a in items for w in {*q, *a})
+        # Last comes what passages are searched for: of two texts the longer one, as the other may stand elsewhere.
+        items = [(i, q, a, q + a if halves else max(q, a, key=len)) for i, q, a in items if q or a]
+        common = Counter(w for x in items for w in set(x[3]))
         # Items that share their commonest word stand together, which keeps block maxima low.
-        items.sort(key=lambda x: (max({*x[1], *x[2]}, key=lambda w: (common[w], w)), len(x[1]) + len(x[2]), x[0]))
-        self.overlap, self.items = overlap, items
-        self.reach = max([SHINGLE, *(len(q) + len(a) for _, q, a in items)])
+        items.sort(key=lambda x: (max(set(x[3]), key=lambda w: (common[w], w)), len(x[1]) + len(x[2]), x[0]))
+        self.overlap, self.items, self.halves = overlap, items, halves
+        self.reach = max([SHINGLE, *(len(q) + len(a) for _, q, a, _ in items)])
         self.terms: dict[str, int] = {}
-        mean = sum(len(q) + len(a) for _, q, a in items) / max(1, len(items))
+        mean = sum(len(x[3]) for x in items) / max(1, len(items))
         postings: dict[int, list[tuple[int, float]]] = defaultdict(list)
-        for at, (_, q, a) in enumerate(items):
-            words = q + a
+        for at, (_, q, a, words) in enumerate(items):
             weights = {
                 w: math.log(1 + (len(items) - common[w] + 0.5) / (common[w] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words) / mean))
                 for w, n in Counter(words).items()
             }
-            lost = math.ceil((1 - overlap) * len(shingles(words)))
+            whole = len(shingles(q + a))
+            lost = math.ceil((1 - overlap) * whole) if whole > 1 else 0
             limit = max(1e-9, sum(sorted(weights.values())[: max(1, len(weights) - lost)]))
             for w, weight in weights.items():
                 postings[self.terms.setdefault(w, len(self.terms))].append((at, weight / limit))
@@ -80,7 +102,7 @@ class ItemIndex:
                 self.most[t, at // BLOCK_ITEMS] = max(self.most[t, at // BLOCK_ITEMS], weight)
         #: Postings by block: its terms in order, and a row of item weights for each.
         self.blocks = [(np.array(sorted(x)), np.stack([x[t] for t in sorted(x)])) for x in blocks]
-        self.shingles = [(shingles(q + a), shingles(q), shingles(a)) for _, q, a in items]
+        self.shingles = [(shingles(q + a), shingles(q), shingles(a)) for _, q, a, _ in items]
 
     def above(self, terms: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, float]]:
         """Items that score 1 or more for the distinct ``terms``.
@@ -109,23 +131,33 @@ class ItemIndex:
         sums = np.zeros((int(numbers[-1]) + 2, self.most.shape[1]), np.float32)
         sums[numbers] = np.add.reduceat(self.most[terms], starts)
         best: dict[int, tuple] = {}
+        document = Runs(words)
         bounds = sums[:-1] + sums[1:]
         for number in np.flatnonzero((bounds >= 1 - 1e-4).any(1)).tolist():
             first = number * self.reach
-            held = None
+            passage = Runs(words[first : first + 2 * self.reach])
             own = np.unique(terms[np.searchsorted(stretch, number) : np.searchsorted(stretch, number + 2)])
             for at, score in self.above(own, self.most[own].sum(0)):
-                passage = words[first : first + 2 * self.reach]
-                held = shingles(passage) if held is None else held
-                shares = [len(x & held) / len(x) if x else 1.0 for x in self.shingles[at]]
-                if shares[0] >= self.overlap and (at not in best or shares[0] > best[at][3]):
+                shares = [passage.share(self.shingles[at][0])]
+                enough = shares[0] >= self.overlap
+                if self.halves and not enough:
+                    continue
+                shares += map(passage.share, self.shingles[at][1:])
+                if not self.halves:
+                    _, question, answer, _ = self.items[at]
+                    longer, other = (1, 2) if len(question) >= len(answer) else (2, 1)
+                    if shares[longer] >= self.overlap:
+                        shares[other] = max(shares[other], document.share(self.shingles[at][other]))
+                        enough = enough or shares[other] >= self.overlap
+                if enough and (at not in best or shares[0] > best[at][3]):
                     best[at] = (self.items[at][0], first, score, *shares)
         return list(best.values())
 
 
 def item_parts(benchmark: DataFrame, overlap: float = OVERLAP) -> Iterator[ItemIndex]:
     """Indexes that together hold the whole benchmark, each of a bounded size."""
-    if {"question", "answer"} <= set(benchmark.columns):
+    halves = not {"question", "answer"} <= set(benchmark.columns)
+    if not halves:
         items = benchmark.select("item_id", "question", "answer")
     else:
         words = F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ")
@@ -137,7 +169,7 @@ def item_parts(benchmark: DataFrame, overlap: float = OVERLAP) -> Iterator[ItemI
     parts = -(-items.count() // PART_ITEMS)
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(parts)) == part).collect()
-        yield ItemIndex([tuple(r) for r in rows], overlap)
+        yield ItemIndex([tuple(r) for r in rows], overlap, halves)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: float = OVERLAP) -> DataFrame:

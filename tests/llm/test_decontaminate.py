@@ -46,3 +46,26 @@ def test_odd_rows(spark):
     assert d.without_benchmark(docs, bench.limit(0)).count() == 7 and d.benchmark_matches(docs.limit(0), bench).count() == 0
     parts = bench.selectExpr("item_id", "substring(text, 1, 100) question", "substring(text, 101) answer")
     assert {r.item_id for r in d.benchmark_matches(docs, parts).collect()} <= {7}
+
+
+def test_short_items(spark):
+    docs = spark.createDataFrame([(1, "we read of blue whales in the sea today"), (2, "whales blue and of the"), (3, "Blue  whales"), (4, "blue")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "blue whales"), (2, "of blue whales in"), (3, "today"), (4, "the sea of blue")], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in d.benchmark_matches(docs, bench).collect()) == [(1, 1), (1, 2), (1, 3), (3, 1)]
+    assert sorted(r.doc_id for r in d.without_benchmark(docs, bench).collect()) == [2, 4]
+
+
+def test_question_and_answer_apart(spark):
+    # Made-up questions and answers.
+    question, answer = "which river runs through the old town of green hills", "silver brook"
+    long_answer = " ".join(f"reason{i}" for i in range(40))
+    texts = [
+        f"{question} answer: {answer}", f"{answer} {'pad ' * 500} {question}", f"{question} {answer}",
+        f"{question} answer: silver and brook", f"answer: {answer}", f"why so {'pad ' * 300} {long_answer}", long_answer[:150],
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, question, answer), (2, "why so", long_answer), (3, None, None)], "item_id long, question string, answer string")
+    got = {(r.doc_id, r.item_id): r for r in d.benchmark_matches(docs, bench).collect()}
+    assert set(got) == {(0, 1), (1, 1), (2, 1), (5, 2)}
+    assert all(r.question_overlap == r.answer_overlap == 1 for r in got.values()) and got[0, 1].overlap < 0.8
+    assert sorted(r.doc_id for r in d.without_benchmark(docs, bench).collect()) == [3, 4, 6]
