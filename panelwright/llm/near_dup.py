@@ -43,6 +43,8 @@ SLACK = 0.2
 BEST = 2
 #: Classes of one cluster whose full sets are compared in one go.
 TOGETHER = 1_000
+#: Classes of one region whose signatures are compared in one go.
+SWEPT = 5_000
 
 _random = np.random.default_rng(20_240_611)
 _MASKS = _random.integers(0, 2**63, TREES * DEPTH, np.uint64)
@@ -134,14 +136,13 @@ def _neighbours(agree: float):
 def _sweep(agree: float):
     """Components of one region that are apart although signatures of theirs agree.
 
-    Rows come sorted: in each region first those outside its largest component
-    (``apart``).  Only these are held; everything that follows is compared with
-    them.  Gives as many pairs of components as it takes to connect them, and the
+    Rows come sorted: in each tile of a region first those that are ``held``.
+    Everything is compared with them.  Gives as many pairs of components as it takes to connect them, and the
     classes that pairs rest on.
     """
 
     def run(batches):
-        region, held, names, roots = None, np.empty((0, TREES * DEPTH), np.uint8), [], []
+        tile, block, names, roots = None, np.empty((0, TREES * DEPTH), np.uint8), [], []
         above: dict[bytes, bytes] = {}
         known: set[tuple[bytes, bytes]] = set()
 
@@ -151,21 +152,21 @@ def _sweep(agree: float):
             return x
 
         for batch in batches:
-            keys, nodes, root, apart, bits = (batch.column(c).to_pylist() for c in ("region", "node", "root", "apart", "bits"))
+            keys, nodes, root, held, bits = (batch.column(c).to_pylist() for c in ("tile", "node", "root", "held", "bits"))
             bits = np.frombuffer(b"".join(bits), np.uint8).reshape(len(nodes), -1)
             pairs, members, at = set(), set(), 0
             while at < len(nodes):
-                if keys[at] != region:
-                    region, held, names, roots = keys[at], held[:0], [], []
+                if keys[at] != tile:
+                    tile, block, names, roots = keys[at], block[:0], [], []
                 end = at + 1
-                while end < len(nodes) and end - at < 256 and keys[end] == region and apart[end] == apart[at]:
+                while end < len(nodes) and end - at < 256 and keys[end] == tile and held[end] == held[at]:
                     end += 1
-                if apart[at]:
-                    held = np.concatenate([held, bits[at:end]])
+                if held[at]:
+                    block = np.concatenate([block, bits[at:end]])
                     names += nodes[at:end]
                     roots += root[at:end]
                 for start in range(0, len(names), 2048):
-                    same = (held[None, start : start + 2048] == bits[at:end, None]).mean(2)
+                    same = (block[None, start : start + 2048] == bits[at:end, None]).mean(2)
                     for i, j in zip(*(x.tolist() for x in np.nonzero(same >= agree)), strict=True):
                         one, two = root[at + i], roots[start + j]
                         if one != two:
@@ -244,16 +245,39 @@ def candidates(classes: DataFrame, similarity: float) -> DataFrame:
     return pairs.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).agg(F.max("agree").alias("agree"))
 
 
+def region_tiles(rows: DataFrame) -> DataFrame:
+    """``tile``, ``node``, ``root`` and ``held`` of what is to be compared in regions of several components.
+
+    ``rows`` has the ``region``, ``node``, ``root`` and component ``size`` of each
+    class.  Those outside a region's largest component are held against all of its
+    classes.  Both sides are cut into blocks of about ``SWEPT`` classes, and each
+    pair of blocks is a tile.
+    """
+    roots = rows.groupBy("region", "root").agg(F.count("*").alias("n"), F.max("size").alias("size"))
+    mixed = roots.groupBy("region").agg(F.max(F.struct("size", "root", "n")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("roots")).where("roots > 1")
+    mixed = mixed.select(
+        "region", F.col("main.root").alias("main"),
+        (((F.col("n") - F.col("main.n")) / SWEPT).cast("long") + 1).alias("held_blocks"), ((F.col("n") / SWEPT).cast("long") + 1).alias("blocks"),
+    )
+    apart, own, each = F.col("root") != F.col("main"), F.pmod(F.xxhash64("node"), "held_blocks"), F.col("each")
+    # Held blocks meet each other once: a class that is held also goes to the blocks before its own.
+    tiles = F.when(apart, F.col("blocks") + own).otherwise(F.col("held_blocks"))
+    held = apart & (each < F.col("blocks"))
+    x = F.when(held, own).when(apart, each - F.col("blocks")).otherwise(each)
+    y = F.when(held, each).otherwise(F.pmod(F.xxhash64("node"), "blocks"))
+    return rows.join(mixed, "region").withColumn("each", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))).select(
+        F.xxhash64("region", x, y).alias("tile"), "node", "root", held.alias("held")
+    )
+
+
 def classes_apart(classes: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
     """Classes that may still link two components: ``node``, ``root``, and their ``cluster`` of components."""
     sizes = roots.join(roots.groupBy("root").agg(F.count("*").alias("size")), "root")
     rows = _regions(classes).select("node", "region").join(sizes, "node", "left").select(
         "node", "region", F.coalesce("root", "node").alias("root"), F.coalesce("size", F.lit(1)).alias("size")
     )
-    mixed = rows.groupBy("region").agg(F.max(F.struct("size", "root"))["root"].alias("main"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    apart = rows.join(mixed.select("region", "main"), "region").withColumn("apart", F.col("root") != F.col("main"))
-    ordered = apart.join(classes.select("node", "bits"), "node").repartition("region").sortWithinPartitions("region", F.desc("apart"))
-    found = stored(ordered.select("region", "node", "root", "apart", "bits").mapInArrow(_sweep(similarity - SLACK), "node binary, root binary, other binary"), "apart")
+    ordered = region_tiles(rows).join(classes.select("node", "bits"), "node").repartition("tile").sortWithinPartitions("tile", F.desc("held"))
+    found = stored(ordered.select("tile", "node", "root", "held", "bits").mapInArrow(_sweep(similarity - SLACK), "node binary, root binary, other binary"), "apart")
     clusters = connected(found.where("node is null").select(F.col("root").alias("a"), F.col("other").alias("b")))
     clusters = clusters.select(F.col("node").alias("root"), F.col("root").alias("cluster"))
     return stored(found.where("node is not null").select("node", "root").distinct().join(clusters, "root"), "apart")

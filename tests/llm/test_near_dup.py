@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+from panelwright.llm import near_dup
 from panelwright.llm.near_dup import link_near_duplicates, unique_documents
 
 
@@ -82,3 +83,16 @@ def test_missing_and_repeated_ids(spark):
     assert sorted(((r.doc_id, r.text) for r in got.collect()), key=str) == sorted(want, key=str)
     links = link_near_duplicates(docs).collect()
     assert len(links) == len(rows) and sum(r.kept for r in links) == len(want)
+
+
+def test_large_regions_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(near_dup, "SWEPT", 30)
+    main, others = [("one", f"m{i}", "m", 300) for i in range(300)], [("one", f"a{i}", f"a{i // 2}", 2) for i in range(150)]
+    small = [("two", "m0", "m", 300), ("two", "a0", "a0", 2), ("three", "m0", "m", 300), ("three", "m1", "m", 300)]
+    tiles = {}
+    for r in near_dup.region_tiles(spark.createDataFrame([*main, *others, *small], "region string, node string, root string, size long")).collect():
+        tiles.setdefault(r.tile, ([], []))[r.held].append(r.node)
+    assert max(len(side) for tile in tiles.values() for side in tile) <= 60
+    assert sorted(map(sorted, tiles.values())).count([["a0"], ["m0"]]) == 1
+    met = {frozenset((a, b)) for rest, held in tiles.values() for a in held for b in held + rest}
+    assert all(frozenset((a[1], b[1])) in met for a in others for b in main + others)
