@@ -14,4 +14,7 @@ chat_format      chat templates with a verified round trip
 search           exact BM25 top-k search
 repeats          long byte strings that repeat anywhere in the corpus
 token_counts     token counts by a finite-state transducer
+filter_audit     what each filter removes in every order of the filters
+vector_codes     short codes for vectors by integer codebooks
+nearest_vectors  nearest neighbours by cross-polytope hashing
 """
