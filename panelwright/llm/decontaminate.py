@@ -2,21 +2,22 @@
 
 The benchmark's items form a BM25 inverted index whose postings are grouped
 into blocks of items with a maximum weight each.  Weights are scaled so that a
-passage scores 1 as soon as it may hold enough of an item: an item's limit is
+text scores 1 as soon as it may hold enough of an item: an item's limit is
 its own score less its heaviest terms, as many as the wanted overlap lets go.
 
-Every document is cut into overlapping passages, each twice as long as the
-longest item, and every passage is a query.  As in block-max WAND, a block whose maxima
+Every training passage, which is a document's whole text, is a query of its distinct
+words.  A cut could run through a copied item, or part it from what was put
+into its middle; so there is none.  As in block-max WAND, a block whose maxima
 cannot add up to the limit is passed over unread; in the others every item is
-scored, and all above the limit are retrieved.  What is retrieved is then verified: the share of the
-item's five-word shingles that the passage holds, overall and for question and
-answer.  A text of fewer words is one shingle of its own length.
+scored, and all above the limit are retrieved.  What is retrieved is then verified: the
+share of the item's five-word shingles that the document holds, overall and for
+question and answer.  A text of fewer words is one shingle of its own length.
 
 A document holds an item if it holds enough of its question and enough of its
 answer, whatever stands between them, or enough of both written as one text.
-The longer of the two is looked for in passages, the other one in the whole
-document.  Items without columns of that name are one text, which decides alone;
-the overlaps of its first and second half are given as question and answer.
+The longer of the two is what the index looks for.  Items without columns of that
+name are one text, which decides alone; the overlaps of its first and second
+half are given as question and answer.
 
 Only the benchmark is sent to all tasks, in parts of at most ``PART_ITEMS``
 items.  Null and empty texts hold nothing; items without words are never found.
@@ -58,6 +59,11 @@ class Runs:
     def __init__(self, words: list[str]):
         self.words, self.by_length = words, {}
 
+    def first(self, wanted: set[tuple[str, ...]]) -> int:
+        """Where the first held shingle of ``wanted`` stands, or 0 without one."""
+        n = len(next(iter(wanted), ()))
+        return next((at for at, run in enumerate(zip(*(self.words[i:] for i in range(n)), strict=False)) if run in wanted), 0)
+
     def share(self, wanted: set[tuple[str, ...]]) -> float:
         """How much of ``wanted``, the shingles of one text, is held."""
         if not wanted:
@@ -74,13 +80,12 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str, str]], overlap: float = OVERLAP, halves: bool = False):
         """``items``: id, question and answer, or with ``halves`` the two halves of one text."""
         items = [(i, (q or "").lower().split(), (a or "").lower().split()) for i, q, a in items]
-        # Last comes what passages are searched for: of two texts the longer one, as the other may stand elsewhere.
+        # Last comes what the index looks for: of two texts the longer one.
         items = [(i, q, a, q + a if halves else max(q, a, key=len)) for i, q, a in items if q or a]
         common = Counter(w for x in items for w in set(x[3]))
         # Items that share their commonest word stand together, which keeps block maxima low.
         items.sort(key=lambda x: (max(set(x[3]), key=lambda w: (common[w], w)), len(x[1]) + len(x[2]), x[0]))
         self.overlap, self.items, self.halves = overlap, items, halves
-        self.reach = max([SHINGLE, *(len(q) + len(a) for _, q, a, _ in items)])
         self.terms: dict[str, int] = {}
         mean = sum(len(x[3]) for x in items) / max(1, len(items))
         postings: dict[int, list[tuple[int, float]]] = defaultdict(list)
@@ -118,40 +123,22 @@ class ItemIndex:
                 yield block * BLOCK_ITEMS + item, float(scores[item])
 
     def find(self, text: str) -> list[tuple[int, int, float, float, float, float]]:
-        """Item id, first word of its passage, score and overlaps of each item in the text."""
+        """Item id, first word that counts, score and overlaps of each item in the text."""
         words = text.lower().split()
-        ids = np.fromiter(map(self.terms.get, words, repeat(-1)), np.int64, len(words))
-        known = np.flatnonzero(ids >= 0)
-        if not len(known):
+        terms = np.unique(np.fromiter(map(self.terms.get, words, repeat(-1)), np.int64, len(words)))
+        terms = terms[terms >= 0]
+        if not len(terms):
             return []
-        # Distinct terms of each stretch; a passage is a stretch and the next one.
-        keys = np.unique(known // self.reach * len(self.terms) + ids[known])
-        stretch, terms = keys // len(self.terms), keys % len(self.terms)
-        numbers, starts = np.unique(stretch, return_index=True)
-        sums = np.zeros((int(numbers[-1]) + 2, self.most.shape[1]), np.float32)
-        sums[numbers] = np.add.reduceat(self.most[terms], starts)
-        best: dict[int, tuple] = {}
-        document = Runs(words)
-        bounds = sums[:-1] + sums[1:]
-        for number in np.flatnonzero((bounds >= 1 - 1e-4).any(1)).tolist():
-            first = number * self.reach
-            passage = Runs(words[first : first + 2 * self.reach])
-            own = np.unique(terms[np.searchsorted(stretch, number) : np.searchsorted(stretch, number + 2)])
-            for at, score in self.above(own, self.most[own].sum(0)):
-                shares = [passage.share(self.shingles[at][0])]
-                enough = shares[0] >= self.overlap
-                if self.halves and not enough:
-                    continue
-                shares += map(passage.share, self.shingles[at][1:])
-                if not self.halves:
-                    _, question, answer, _ = self.items[at]
-                    longer, other = (1, 2) if len(question) >= len(answer) else (2, 1)
-                    if shares[longer] >= self.overlap:
-                        shares[other] = max(shares[other], document.share(self.shingles[at][other]))
-                        enough = enough or shares[other] >= self.overlap
-                if enough and (at not in best or shares[0] > best[at][3]):
-                    best[at] = (self.items[at][0], first, score, *shares)
-        return list(best.values())
+        document, found = Runs(words), []
+        for at, score in self.above(terms, self.most[terms].sum(0)):
+            whole, question, answer = self.shingles[at]
+            overlap = document.share(whole)
+            if overlap < self.overlap and self.halves:
+                continue
+            parts = document.share(question), document.share(answer)
+            if max(overlap, min(parts)) >= self.overlap:
+                found.append((self.items[at][0], document.first(whole if overlap else question), score, overlap, *parts))
+        return found
 
 
 def item_parts(benchmark: DataFrame, overlap: float = OVERLAP) -> Iterator[ItemIndex]:

@@ -69,3 +69,22 @@ def test_question_and_answer_apart(spark):
     assert set(got) == {(0, 1), (1, 1), (2, 1), (5, 2)}
     assert all(r.question_overlap == r.answer_overlap == 1 for r in got.values()) and got[0, 1].overlap < 0.8
     assert sorted(r.doc_id for r in d.without_benchmark(docs, bench).collect()) == [3, 4, 6]
+
+
+def test_copies_are_found_wherever_they_start(spark):
+    rng = random.Random(4)
+    word = lambda: f"w{rng.randrange(3000)}"
+    items = [" ".join(word() for _ in range(rng.randrange(24, 51))) for _ in range(30)]
+    texts = []
+    for start in range(0, 120, 3):
+        words = items[start % 30].split()
+        half = len(words) // 2
+        words[half:half] = [word() for _ in range(30)]  # text put into the middle of the copy
+        texts.append(" ".join([*(word() for _ in range(start)), *words, *(word() for _ in range(60))]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    share = lambda text, item: len(d.shingles(text.split()) & d.shingles(item.split())) / len(d.shingles(item.split()))
+    want = {(a, b): text.split().index(items[b].split()[0]) for a, text in enumerate(texts) for b, item in enumerate(items) if share(text, item) >= 0.8}
+    got = {(r.doc_id, r.item_id): r.first_word for r in d.benchmark_matches(docs, bench).collect()}
+    assert len(want) >= 40 and got.keys() == want.keys()
+    assert sum(got[x] == want[x] for x in want) > 0.9 * len(want)
