@@ -242,5 +242,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without its repeated passages, as a digest."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    """What is left of every document without its repeated passages: a digest of the bytes, and the text.
+
+    A cut may run through a character; what is left of it reads as the replacement character.
+    """
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+    )

@@ -51,6 +51,13 @@ def test_documents(spark, data_root):
     assert r.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_remaining_text(spark, tmp_path):
+    passage = "é" * 250
+    rows = [(1, "ab" + passage + "c"), (2, "x" + passage), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert {x.doc_id: x.text for x in r.document_repeats(spark, str(tmp_path)).collect()} == {1: "abc", 2: "x", 3: ""}
+
+
 def test_equal_hashes_are_settled_by_bytes():
     class Flat(r.Polynomials):
         def hashes(self, data, length):
