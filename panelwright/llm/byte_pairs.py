@@ -19,8 +19,10 @@ import heapq
 import json
 import os
 import re
+import struct
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.llm.common import per_batch, read_table, stored, text_or_empty
+from panelwright.llm.common import read_table, slices, stored, text_or_empty
 from panelwright.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -40,8 +42,12 @@ SPACE_AFTER_SPACE = r"[\t-\r \x85\xa0  -     　] "
 #: Most words in the table that tasks receive, and the longest word in it.
 TABLE_WORDS = 200_000
 TABLE_WORD_CHARS = 40
+#: Up to this many bytes, searching all pairs of a word beats keeping a heap.
+SHORT_WORD = 100
 #: Word encodings that one task remembers before it starts afresh.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 200_000
+#: Distinct pieces of text that a task counts before it passes their words on.
+COUNTED_PIECES = 300_000
 
 NO_RANK = 2**31 - 1
 _BUCKETS = 16_384
@@ -122,25 +128,35 @@ def merged_ids(word: Column, table: Column) -> Column:
     return _bind(table, fold)
 
 
-def _count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _count_words(batches):
+    """Words of the texts with their number; a word may come several times."""
     first, others = Counter(), Counter()
-    for text in batch.column(0).to_pylist():
-        head, *rest = pieces_of_text(text)
-        first[head] += 1
-        others.update(rest)
-    words: Counter = Counter()
     split = regex.compile(SPLIT_PATTERN)
-    for lead, pieces in (("", first), (" ", others)):
-        for piece, n in pieces.items():
-            for word in split.findall(lead + piece):
-                if len(word) <= TABLE_WORD_CHARS:
-                    words[word] += n
-    return pa.RecordBatch.from_pydict({"word": pa.array(words.keys(), pa.string()), "n": pa.array(words.values(), pa.int64())})
+
+    def counts():
+        words: Counter = Counter()
+        for lead, pieces in (("", first), (" ", others)):
+            for piece, n in pieces.items():
+                for word in split.findall(lead + piece):
+                    if len(word) <= TABLE_WORD_CHARS:
+                        words[word] += n
+            pieces.clear()
+        return pa.RecordBatch.from_pydict({"word": pa.array(words.keys(), pa.string()), "n": pa.array(words.values(), pa.int64())})
+
+    for batch in batches:
+        for part in slices(batch):
+            for text in part.column(0).to_pylist():
+                head, *rest = pieces_of_text(text)
+                first[head] += 1
+                others.update(rest)
+            if len(first) + len(others) > COUNTED_PIECES:
+                yield counts()
+    yield counts()
 
 
 def frequent_words(docs: DataFrame, most: int = TABLE_WORDS) -> DataFrame:
     """The distinct words of all texts that occur most often, ``most`` at the most."""
-    counts = docs.select(text_or_empty().alias("text")).mapInArrow(per_batch(lambda: _count_words), "word string, n bigint")
+    counts = docs.select(text_or_empty().alias("text")).mapInArrow(_count_words, "word string, n bigint")
     words = stored(counts.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
     sizes = words.groupBy(F.least("n", F.lit(1_000_000)).alias("n")).count().orderBy(F.desc("n")).collect()
     total, least = 0, 1_000_001
@@ -169,6 +185,25 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The same merges for one word outside the table: lowest rank first, then leftmost."""
     if word in ranks:
         return [ranks[word]]
+    return _merge_short(word, ranks) if len(word) <= SHORT_WORD else _merge_long(word, ranks)
+
+
+def _merge_short(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Search all pairs for the lowest rank at every step."""
+    cuts = list(range(len(word) + 1))
+    pairs = [ranks.get(word[i : i + 2], NO_RANK) for i in range(len(word) - 1)]
+    while pairs and (low := min(pairs)) < NO_RANK:
+        at = pairs.index(low)
+        del cuts[at + 1], pairs[at]
+        if at:
+            pairs[at - 1] = ranks.get(word[cuts[at - 1] : cuts[at + 1]], NO_RANK)
+        if at < len(pairs):
+            pairs[at] = ranks.get(word[cuts[at] : cuts[at + 2]], NO_RANK)
+    return [ranks[word[i:j]] for i, j in pairwise(cuts)]
+
+
+def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Keep the pairs in a heap, so that very long words take no square time."""
     n = len(word)
     end, before = list(range(1, n + 1)), list(range(-1, n - 1))
     heap = [(r, i, i + 1, i + 2) for i in range(n - 1) if (r := ranks.get(word[i : i + 2])) is not None]
@@ -202,7 +237,10 @@ class _Encoder(dict):
         table, out = self.table, []
         for word in self.split.findall(piece):
             found = table.get(word)
-            out.append(np.array(merge_word(word.encode(), self.ranks), "<u4").tobytes() if found is None else found)
+            if found is None:
+                ids = merge_word(word.encode(), self.ranks)
+                found = struct.pack(f"<{len(ids)}I", *ids)
+            out.append(found)
         return b"".join(out)
 
     def __missing__(self, piece: str) -> bytes:
@@ -218,26 +256,38 @@ class _Encoder(dict):
         return self.ids(head) + b"".join(map(self.__getitem__, rest))
 
 
-def encode(docs: DataFrame, ranks_path: str, most: int = TABLE_WORDS) -> DataFrame:
+def _encode_batch(encoder: _Encoder, batch: pa.RecordBatch) -> pa.RecordBatch:
+    texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
+    ids = pa.array([encoder.text(text or "") for text in texts], pa.binary())
+    return pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "token_ids"])
+
+
+def _decode_batch(pieces: dict[int, bytes], batch: pa.RecordBatch) -> pa.RecordBatch:
+    found = batch.column(batch.schema.get_field_index("token_ids")).to_pylist()
+    texts = pa.array([b"".join(map(pieces.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())) for ids in found], pa.binary())
+    return pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
+
+
+def encode(docs: DataFrame, ranks_path: str, most: int = TABLE_WORDS, decoded: bool = False) -> DataFrame:
     """Add ``token_ids``: the ids of each text as little-endian unsigned 32-bit integers.
 
-    A column of that name that ``docs`` already has is replaced.
+    With ``decoded``, the ids are decoded in the same pass, as :func:`decode` does.
+    Columns of these names that ``docs`` already has are replaced.
     """
     ranks = read_ranks(ranks_path)
     shared = docs.sparkSession.sparkContext.broadcast((ranks, word_table(docs, ranks, most)))
-    docs = docs.drop("token_ids")
+    docs = docs.drop("token_ids", *(["decoded"] if decoded else []))
+    result = docs.withColumn("token_ids", F.lit(b""))
 
-    def start():
+    def run(batches):
         encoder = _Encoder(*shared.value)
+        pieces = {rank: piece for piece, rank in encoder.ranks.items()} if decoded else {}
+        for batch in batches:
+            for part in slices(batch):
+                part = _encode_batch(encoder, part)
+                yield _decode_batch(pieces, part) if decoded else part
 
-        def work(batch):
-            at = batch.schema.get_field_index("text")
-            ids = [encoder.text(text or "") for text in batch.column(at).to_pylist()]
-            return pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], [*batch.schema.names, "token_ids"])
-
-        return work
-
-    return docs.mapInArrow(per_batch(start), docs.withColumn("token_ids", F.lit(b"")).schema)
+    return docs.mapInArrow(run, (result.withColumn("decoded", F.lit(b"")) if decoded else result).schema)
 
 
 def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
@@ -245,17 +295,12 @@ def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
     shared = tokens.sparkSession.sparkContext.broadcast({rank: piece for piece, rank in read_ranks(ranks_path).items()})
     tokens = tokens.drop("decoded")
 
-    def start():
-        pieces = shared.value.__getitem__
-
-        def work(batch):
-            at = batch.schema.get_field_index("token_ids")
-            texts = [b"".join(map(pieces, np.frombuffer(ids or b"", "<u4").tolist())) for ids in batch.column(at).to_pylist()]
-            return pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
-
-        return work
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch):
+                yield _decode_batch(shared.value, part)
 
-    return tokens.mapInArrow(per_batch(start), tokens.withColumn("decoded", F.lit(b"")).schema)
+    return tokens.mapInArrow(run, tokens.withColumn("decoded", F.lit(b"")).schema)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -267,7 +312,7 @@ def token_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = N
     """Encode and decode every document; digests of the ids and of the decoded bytes."""
     path = ranks_path or vocabulary_path("byte_bpe_multi_50k.tiktoken")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    tokens = decode(encode(docs, path).drop("text"), path)
+    tokens = encode(docs, path, decoded=True)
     return tokens.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),

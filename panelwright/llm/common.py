@@ -46,6 +46,19 @@ def per_batch(make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch | Ite
     return run
 
 
+def slices(batch: pa.RecordBatch, most_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices of about ``most_bytes``, at least one row each.
+
+    Python objects made from a batch take several times its size; slices bound that.
+    """
+    if batch.num_rows > 1 and batch.nbytes > most_bytes:
+        half = batch.num_rows // 2
+        yield from slices(batch.slice(0, half), most_bytes)
+        yield from slices(batch.slice(half), most_bytes)
+    elif batch.num_rows:
+        yield batch
+
+
 def joined_batches(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[pa.RecordBatch]:
     """Small record batches put together to about ``rows`` rows each."""
     held: list[pa.RecordBatch] = []

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 
+import pyarrow as pa
 import tiktoken
 
 from panelwright.llm import byte_pairs as bp
+from panelwright.llm.common import slices
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 TEXTS = [
@@ -25,6 +28,7 @@ def check(spark, most):
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids string")
     got = bp.decode(bp.encode(docs, PATH, most), PATH).collect()
     assert len(got) == len(rows)
+    assert sorted(map(str, got)) == sorted(map(str, bp.encode(docs, PATH, most, decoded=True).collect()))
     for row in got:
         want = library().encode_ordinary(row.text or "")
         assert bytes(row.token_ids) == b"".join(i.to_bytes(4, "little") for i in want), row.text
@@ -54,3 +58,18 @@ def test_whole_table(spark, data_root):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert bp.encode(docs, PATH).count() == 0
+
+
+def test_slices_bound_what_is_held_at_once():
+    batch = pa.RecordBatch.from_pydict({"text": ["x" * n for n in (10, 5000, 0, 30, 30, 2000)]})
+    parts = list(slices(batch, 1000))
+    assert pa.Table.from_batches(parts).to_pylist() == batch.to_pylist()
+    assert all(part.num_rows == 1 or part.nbytes <= 1000 for part in parts)
+    assert list(slices(batch.slice(0, 0))) == []
+
+
+def test_both_ways_of_merging_agree():
+    ranks, rng = bp.read_ranks(PATH), random.Random(2)
+    for _ in range(500):
+        word = "".join(rng.choice("aaabnée ts1🙂") for _ in range(rng.randrange(1, 60))).encode()
+        assert bp._merge_short(word, ranks) == bp._merge_long(word, ranks)
