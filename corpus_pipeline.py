@@ -41,7 +41,7 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives back its text."""
     path = byte_pairs.vocabulary_path("byte_bpe_multi_50k.tiktoken")
-    tokens = byte_pairs.decode(byte_pairs.encode(docs.select("doc_id", "source", "text"), path), path)
+    tokens = byte_pairs.encode(docs.select("doc_id", "source", "text"), path, decoded=True)
     return tokens.select(
         "doc_id", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
         (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trip"),
