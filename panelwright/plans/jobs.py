@@ -9,7 +9,7 @@ so the caller's action does not recompute the job.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from panelwright.functions.parsing import parse_period as parse_period_col
 from panelwright.functions.parsing import parse_value as parse_value_col
 from panelwright.operators import align, compare, features, fill, forecasts, metrics, panel, quality, records, reports, splits, vintage
 from panelwright.plans import pipelines as P
+from panelwright.plans.merge import publish
 from panelwright.session import fresh_path
 from panelwright.sources import csv_files, pages as pg
 from panelwright.sources.tables import SCHEMAS, read_table
@@ -81,11 +82,9 @@ def align_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- bulk and paged fetch
 
-def fetch_panel_from_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two-indicator panel of each bulk run; written as the panel table."""
-    path = fresh_path(spark, "tables", "bulk_panel")
-    P.bulk_panel(spark, data_dir).write.parquet(path)
-    return spark.read.parquet(path)
+def fetch_panel_from_bulk(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Two-indicator panel of each bulk run; replaces the panel table ``out``."""
+    return publish(P.bulk_panel(spark, data_dir), out or fresh_path(spark, "tables", "bulk_panel"))
 
 
 def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +110,9 @@ def indicator_source_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     Failed requests, which need a page without a valid response, go to their own table.
     """
     pages = read_table(spark, data_dir, "response_pages")
-    walked = pg.walk_requests(pg.response_meta(pages))
-    pg.failed_requests(pages, walked).write.parquet(fresh_path(spark, "tables", "failed_requests"))
-    return pg.replay(pages)
+    walked = publish(pg.walk_requests(pg.response_meta(pages)), fresh_path(spark, "tables", "page_walk"))
+    publish(pg.failed_requests(pages, walked), fresh_path(spark, "tables", "failed_requests"))
+    return pg.replay(pages, pg.read_page_ids(walked))
 
 
 def parse_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,11 +120,13 @@ def parse_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Landed pages include status-200 bodies that are not responses (error
     arrays, broken text); they go to their own quarantine table with a reason
-    and count as failed attempts.
+    and count as failed attempts.  All bodies are judged once; then only the
+    chosen ones are read for their records.
     """
     pages = read_table(spark, data_dir, "response_pages")
-    pg.invalid_bodies(pages).write.parquet(fresh_path(spark, "tables", "invalid_pages"))
-    return pg.parse_pages(pages, on_invalid="quarantine")
+    attempts = publish(pg.attempt_meta(pages), fresh_path(spark, "tables", "page_attempts"))
+    publish(pg.invalid_bodies(pages, attempts), fresh_path(spark, "tables", "invalid_pages"))
+    return pg.parse_chosen(pages, pg.response_meta(pages, attempts))
 
 
 def page_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,23 +137,12 @@ def page_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_panel_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-indicator panel of each api run from the replayed pages.
 
-    The walk runs once on small per-page rows (ids and counters; malformed
-    bodies count as failed attempts) and is written; failed requests (a needed
-    page without a valid response) come from it and go to their own table,
-    and the ids of the read pages fetch their bodies back.  The panel is
-    written as the pages panel table.  The rejected bodies themselves are
-    listed by the ``parse_pages`` job.
+    Failed requests (a needed page without a valid response) go to their own
+    table.  The rejected bodies are listed by the ``parse_pages`` job.
     """
-    pages = read_table(spark, data_dir, "response_pages")
-    walk_path = fresh_path(spark, "tables", "page_walk")
-    pg.walk_requests(pg.response_meta(pages)).write.parquet(walk_path)
-    walked = spark.read.parquet(walk_path)
-    pg.failed_requests(pages, walked).write.parquet(fresh_path(spark, "tables", "failed_requests"))
-    recs = pg.walked_records(pages, pg.read_page_ids(walked))
-    panel_df = align.align_first_records(recs, align.CORE_INDICATORS).select("run_id", "entity", "period", *P.CORE)
-    path = fresh_path(spark, "tables", "pages_panel")
-    panel_df.write.parquet(path)
-    return spark.read.parquet(path)
+    from panelwright.plans.downloads import panel_from_pages
+
+    return panel_from_pages(read_table(spark, data_dir, "response_pages"), fresh_path(spark, "tables", "pages"))
 
 
 def resume_stopped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,21 +152,41 @@ def resume_stopped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return incomplete_requests(read_table(spark, data_dir, "fetch_runs"), read_table(spark, data_dir, "response_pages"))
 
 
+def restart_downloads(spark: SparkSession, data_dir: str, out: str | None = None, send: Callable[..., DataFrame] | None = None) -> DataFrame:
+    """Send the api runs' missing requests and build all runs' panels from landed and new pages.
+
+    ``out`` keeps the requests sent, their answers, what still fails, and the
+    panel; a later call with the same folder goes on from there.  With no
+    landed pages at all, this is a whole download.  ``send`` replaces the
+    network, see :func:`panelwright.plans.downloads.send_missing`.
+    """
+    from panelwright.plans import downloads
+    from panelwright.sources.paged_source import download, incomplete_requests
+
+    out = out or fresh_path(spark, "restart")
+    runs = read_table(spark, data_dir, "fetch_runs")
+    pages = downloads.send_missing(runs, read_table(spark, data_dir, "response_pages"), out, send or download)
+    publish(incomplete_requests(runs, pages), f"{out}/still_missing")
+    return publish(downloads.panel_from_pages(pages, fresh_path(spark, "restart", "pages")), f"{out}/panel")
+
+
+def _publish_csv(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
+    """Replace a table of headered CSV files and read it back with its schema."""
+    return publish(rows, table, csv_files.write_csv, lambda path: csv_files.read_csv(spark, path, rows.schema))
+
+
 def fetch_command(
     spark: SparkSession, data_dir: str, entities: Sequence[str] | None = None,
-    start: int | None = P.START_PERIOD, end: int | None = None,
+    start: int | None = P.START_PERIOD, end: int | None = None, out: str | None = None,
 ) -> DataFrame:
     """Bulk records -> panel -> chosen entities and years -> filled -> lags and differences.
 
-    Writes the filled panel as the clean table and the feature table, both as
-    headered CSV into a new folder of this run; returns the feature table.
+    Replaces the tables ``clean_panel`` (the filled panel) and ``features`` in
+    the folder ``out``, both as headered CSV; returns the feature table.
     """
-    base = fresh_path(spark, "fetch")
-    clean = P.bulk_clean(spark, data_dir, entities, start, end)
-    csv_files.write_csv(clean, f"{base}/clean_panel")
-    feats = P.bulk_features(csv_files.read_csv(spark, f"{base}/clean_panel", clean.schema))
-    csv_files.write_csv(feats, f"{base}/features")
-    return csv_files.read_csv(spark, f"{base}/features", feats.schema)
+    out = out or fresh_path(spark, "fetch")
+    clean = _publish_csv(spark, P.bulk_clean(spark, data_dir, entities, start, end), f"{out}/clean_panel")
+    return _publish_csv(spark, P.bulk_features(clean), f"{out}/features")
 
 
 def fetch_as_requested(
@@ -198,12 +208,9 @@ def fetch_as_requested(
     return spark.read.parquet(f"{base}/features")
 
 
-def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetch feature table written as headered CSV and read back."""
-    feats = P.bulk_features(P.bulk_clean(spark, data_dir))
-    path = fresh_path(spark, "csv_sink", "features")
-    csv_files.write_csv(feats, path)
-    return csv_files.read_csv(spark, path, feats.schema)
+def csv_sink(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The fetch feature table, replacing the headered CSV table ``out``, read back."""
+    return _publish_csv(spark, P.bulk_features(P.bulk_clean(spark, data_dir)), out or fresh_path(spark, "csv_sink", "features"))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Persistent current-panel table with idempotent, associative merges.
+"""Tables that are replaced as a whole, and the current panel's merges.
 
-The table is a folder of versions ``v00000001``, ``v00000002``, ...; readers
+A table is a folder of versions ``v00000001``, ``v00000002``, ...; readers
 take the highest version that has Spark's ``_SUCCESS`` marker, so a merge that
-fails half-way is never seen.  Each stored row keeps the winning run's rank
+fails half-way is never seen.  One writer at a time may replace a table.
+
+The current panel is merged idempotently and associatively.  Each stored row keeps the winning run's rank
 (start time and run id) and ``obs_id``, which makes a merge a max over
 (stored rows + new records): re-merging a run changes nothing, and merging runs in any
 order or grouping yields the same table as merging all at once.
@@ -11,6 +13,7 @@ order or grouping yields the same table as merging all at once.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,12 +67,29 @@ def new_version_path(table: str, version: int) -> str:
     return f"{table.rstrip('/')}/v{version:0{_VERSION_WIDTH}d}-{uuid.uuid4().hex}"
 
 
-def read_panel_table(spark: SparkSession, table: str) -> DataFrame | None:
-    """Latest committed version with its rank column, or None for a new table."""
+def publish(df: DataFrame, table: str, write: Callable[[DataFrame, str], None] | None = None, read: Callable[[str], DataFrame] | None = None) -> DataFrame:
+    """Replace what readers of ``table`` see by ``df``, and return it read back.
+
+    Earlier versions stay, so that who is reading one can finish.  ``write``
+    and ``read`` choose another format than Parquet.
+    """
+    versions = committed_versions(df.sparkSession, table)
+    path = new_version_path(table, versions[-1] + 1 if versions else 1)
+    (write or (lambda rows, where: rows.write.parquet(where)))(df, path)
+    return (read or df.sparkSession.read.parquet)(path)
+
+
+def latest(spark: SparkSession, table: str) -> DataFrame | None:
+    """What was last published as the Parquet table ``table``, or None."""
     versions = committed_versions(spark, table)
     return spark.read.parquet(version_path(spark, table, versions[-1])) if versions else None
 
 
+def read_panel_table(spark: SparkSession, table: str) -> DataFrame | None:
+    """Latest committed version with its rank column, or None for a new table."""
+    return latest(spark, table)
+
+
 def merge_runs_into_panel(spark: SparkSession, table: str, per_run: DataFrame, runs: DataFrame) -> DataFrame:
     """Merge records (candidates or per-run first records) into the table; returns the new current panel."""
     cols = [*vintage.PANEL_KEY, "value", "run_id", "obs_id", "rank"]
@@ -77,8 +97,5 @@ def merge_runs_into_panel(spark: SparkSession, table: str, per_run: DataFrame, r
     current = read_panel_table(spark, table)
     if current is not None:
         ranked = current.select(*cols).unionByName(ranked)
-    merged = vintage.latest_run_wins(ranked, keep_rank=True)
-    versions = committed_versions(spark, table)
-    target = new_version_path(table, (versions[-1] + 1) if versions else 1)
-    merged.write.parquet(target)
-    return spark.read.parquet(target).select(*vintage.PANEL_KEY, "value", "run_id")
+    merged = publish(vintage.latest_run_wins(ranked, keep_rank=True), table)
+    return merged.select(*vintage.PANEL_KEY, "value", "run_id")

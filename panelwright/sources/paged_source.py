@@ -1,27 +1,31 @@
-"""The paged indicator source: request grid, live reader and restart list.
+"""The paged indicator source: request grid, restart list and downloads.
 
 ``request_grid`` expands download runs into requests (entity x indicator)
-with their first-page address.  ``PagedIndicatorSource`` is a Spark Python
-data source that fetches those requests on executors -- requests are spread
-over input partitions, each page is retried up to three times with a growing
-pause, and the transport is pluggable so that tests and replays need no
-network.  ``incomplete_requests`` lists what a restart must fetch again.
+with their first-page address.  ``incomplete_requests`` lists those that a
+restart must send again.  ``download`` sends the requests of a table from
+Spark tasks and returns every attempt as a row of ``response_pages``, which
+the jobs for landed pages read.  Each page is tried up to three times with a
+growing pause.  The service that answers is an argument, so that tests and
+stand-ins need no network.
 """
 
 from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from panelwright.functions.codes import nonempty_key_code
+from panelwright.shipping import ship_by_value
 from panelwright.sources import pages as pg
 
+ship_by_value(__name__)
+
 DEFAULT_BASE_URL = "https://api.example.invalid/v2"
 
 
@@ -55,18 +59,22 @@ def incomplete_requests(runs: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- live reader
+# ---------------------------------------------------------------- downloads
 
+#: Fetches an address within a number of seconds; returns the HTTP status and the body.
 Transport = Callable[[str, float], tuple[int, str]]
+#: Gives the transport for one request, from its row in the table of requests.
+Service = Callable[[Mapping], Transport]
 
-PAGE_SCHEMA = StructType([
-    StructField("request_code", StringType()),
-    StructField("indicator_code", StringType()),
-    StructField("page", IntegerType()),
-    StructField("attempt", IntegerType()),
-    StructField("http_status", IntegerType()),
-    StructField("body", StringType()),
+#: What a download adds to ``response_pages``, but for ``page_id``.
+ATTEMPTS = pa.schema([
+    ("run_id", pa.int64()), ("request_code", pa.string()), ("indicator_code", pa.string()), ("page", pa.int32()), ("attempt", pa.int32()),
+    ("http_status", pa.int32()), ("fetched_at", pa.timestamp("us")), ("body", pa.string()),
 ])
+ATTEMPT_ROWS = (
+    "run_id bigint, request_code string, indicator_code string, page int, attempt int, http_status int, fetched_at timestamp_ntz, body string"
+)
+PER_PAGE = 1000
 
 
 def http_transport(url: str, timeout: float) -> tuple[int, str]:
@@ -103,17 +111,20 @@ def _counter(meta: object, name: str) -> int:
         return 0
 
 
+def live_service(request: Mapping) -> Transport:
+    """Every request goes to its address on the network."""
+    return http_transport
+
+
 def walk_request(
-    request_code: str,
-    indicator_code: str,
     url_for_page: Callable[[int], str],
     transport: Transport,
     max_attempts: int = 3,
     timeout: float = 30.0,
     pause: float = 0.15,
     backoff: float = 0.6,
-) -> Iterator[tuple]:
-    """Fetch one request's pages in turn; yields every attempt as a page row.
+) -> Iterator[tuple[int, int, int, datetime, str]]:
+    """Fetch one request's pages in turn: page, attempt, status, time and body of every attempt.
 
     Stops after the page whose counters say all records were served, or after
     a page that failed every attempt (the request is then incomplete).
@@ -126,7 +137,7 @@ def walk_request(
                 status, body = transport(url_for_page(page), timeout)
             except Exception as err:  # network errors become failed attempts
                 status, body = 0, f"transport error: {err}"
-            yield (request_code, indicator_code, page, attempt, status, body)
+            yield page, attempt, status, datetime.now(UTC).replace(tzinfo=None), body
             if _is_response(status, body):
                 ok_doc = json.loads(body)
                 break
@@ -141,51 +152,30 @@ def walk_request(
         time.sleep(pause)
 
 
-class _RequestPartition(InputPartition):
-    def __init__(self, requests: list[tuple[str, str]]):
-        super().__init__(requests)
-        self.requests = requests
-
-
-class PagedIndicatorReader(DataSourceReader):
-    def __init__(self, options: dict, transport: Transport):
-        self.options = options
-        self.transport = transport
-
-    def partitions(self):
-        entities = [e.strip().lower() for e in self.options.get("entities", "").split(",") if e.strip()]
-        indicators = [i.strip() for i in self.options.get("indicators", "").split(",") if i.strip()]
-        reqs = sorted({(e, i) for e in entities for i in indicators})
-        n = max(1, min(int(self.options.get("numPartitions", "8")), len(reqs) or 1))
-        return [_RequestPartition(reqs[k::n]) for k in range(n)]
+def download(
+    requests: DataFrame, service: Service = live_service, base_url: str = DEFAULT_BASE_URL, tasks: int = 8, first_page_id: int = 1,
+    **walk: float,
+) -> DataFrame:
+    """Send every row of ``requests`` and return all attempts with the columns of ``response_pages``.
 
-    def read(self, partition):
-        base = self.options.get("baseUrl", DEFAULT_BASE_URL).rstrip("/")
-        per_page = int(self.options.get("perPage", "1000"))
-        for entity, indicator in partition.requests:
-            def url(page: int, e=entity, i=indicator) -> str:
-                return f"{base}/country/{e}/indicator/{i}?format=json&per_page={per_page}&page={page}"
-
-            yield from walk_request(entity, indicator, url, self.transport, pause=float(self.options.get("pause", "0.15")))
-
-
-class PagedIndicatorSource(DataSource):
-    """``spark.read.format('paged_indicators')`` with options ``entities``,
-    ``indicators`` (comma-separated), ``perPage``, ``baseUrl``, ``numPartitions``.
-
-    Register with ``spark.dataSource.register(PagedIndicatorSource)``; subclass
-    and override :meth:`transport` to replay recorded responses.
+    ``requests`` has ``run_id``, ``entity``, ``indicator_code`` and ``per_page``;
+    further columns only reach the service.  At most ``tasks`` requests are
+    open at once.  ``walk`` sets the attempts, timeout and pauses of
+    :func:`walk_request`.  Every computation of the result downloads again, so
+    write it before using it.
     """
 
-    @classmethod
-    def name(cls) -> str:
-        return "paged_indicators"
-
-    def schema(self):
-        return PAGE_SCHEMA
+    def send(request: Mapping) -> Iterator[pa.RecordBatch]:
+        code, per_page = request["entity"].lower(), request["per_page"] if (request["per_page"] or 0) > 0 else PER_PAGE
+        address = f"{base_url.rstrip('/')}/country/{code}/indicator/{request['indicator_code']}?format=json&per_page={per_page}&page="
+        for page, *outcome in walk_request(lambda page: f"{address}{page}", service(request), **walk):
+            row = request["run_id"], code, request["indicator_code"], page, *outcome
+            yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, ATTEMPTS, strict=True)], schema=ATTEMPTS)
 
-    def transport(self) -> Transport:
-        return http_transport
+    def run(batches):
+        for batch in batches:
+            for at in range(batch.num_rows):
+                yield from send(batch.slice(at, 1).to_pylist()[0])
 
-    def reader(self, schema):
-        return PagedIndicatorReader(dict(self.options), self.transport())
+    attempts = requests.repartition(tasks).mapInArrow(run, ATTEMPT_ROWS)
+    return attempts.select((F.monotonically_increasing_id() + first_page_id).alias("page_id"), "*")

@@ -37,6 +37,11 @@ _TEXT_FIELD_NUMBER = (
     r'("(?:value|date|countryiso3code)"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
 )
 
+
+def _quoted_body() -> Column:
+    return F.regexp_replace("body", _TEXT_FIELD_NUMBER, '$1"$2"')
+
+
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -65,7 +70,7 @@ def json_counter(v: Column) -> Column:
 
 def with_parsed_body(pages: DataFrame) -> DataFrame:
     """Add ``doc`` (the body as VARIANT, null when not JSON) and ``is_valid``."""
-    doc = F.try_parse_json(F.regexp_replace("body", _TEXT_FIELD_NUMBER, '$1"$2"'))
+    doc = F.try_parse_json(_quoted_body())
     parts = F.try_variant_get(F.col("doc"), "$", "array<variant>")
     return pages.withColumn("doc", doc).withColumn(
         "is_valid", F.coalesce((F.col("http_status") == 200) & (F.size(parts) == 2), F.lit(False))
@@ -221,9 +226,7 @@ def page_items(responses: DataFrame) -> DataFrame:
     ``code``, ``date_text`` and ``value_text`` are the record's
     ``countryiso3code``, ``date`` and ``value`` as JSON text (strings as is,
     numbers as text, other types null); an item that is not an object gives a
-    row with all three null.  Number text is the canonical decimal form of the
-    parsed value: plain decimals such as ``7.8073`` read back as written, but
-    trailing zeros are dropped (``2.50`` gives ``2.5``).
+    row with all three null.  Number text stays as written (``2.50``).
     """
     items = F.try_variant_get(F.col("doc"), "$[1]", "array<variant>")
     exploded = responses.select(*[c for c in responses.columns if c != "doc"], F.posexplode(items).alias("pos", "item"))
@@ -259,7 +262,7 @@ def parse_pages(pages: DataFrame, on_invalid: str = "raise") -> DataFrame:
     if on_invalid == "raise":
         # A filter is never pruned, so the check runs even though the parsed
         # body it reads is not part of the output.
-        reason = _invalid_reason(F.try_parse_json(F.regexp_replace("body", _TEXT_FIELD_NUMBER, '$1"$2"')))
+        reason = _invalid_reason(F.try_parse_json(_quoted_body()))
         pages = pages.where(
             F.when(
                 reason.isNotNull(),
@@ -272,6 +275,14 @@ def parse_pages(pages: DataFrame, on_invalid: str = "raise") -> DataFrame:
     )
 
 
+def parse_chosen(pages: DataFrame, responses: DataFrame) -> DataFrame:
+    """Records of the pages in ``responses`` (see :func:`response_meta`), whose bodies alone are read."""
+    chosen = pages.select("page_id", "body").join(responses.select("page_id", *PAGE_KEY), "page_id")
+    return page_items(chosen.withColumn("doc", F.try_parse_json(_quoted_body())).drop("body", "page_id")).select(
+        *REQUEST_KEY, "page", F.col("pos").cast("int").alias("pos"), "code", "date_text", "value_text"
+    )
+
+
 def walked_records(pages: DataFrame, read_ids: DataFrame | None = None) -> DataFrame:
     """Records of the pages read by successful walks, typed and validated.
 
@@ -279,7 +290,7 @@ def walked_records(pages: DataFrame, read_ids: DataFrame | None = None) -> DataF
     date is integer text; its value is numeric text or null.  ``arrival``
     orders records by (page, position).
     """
-    bodies = replay(pages, read_ids).withColumn("doc", F.try_parse_json(F.regexp_replace("body", _TEXT_FIELD_NUMBER, '$1"$2"'))).drop("body")
+    bodies = replay(pages, read_ids).withColumn("doc", F.try_parse_json(_quoted_body())).drop("body")
     recs = page_items(bodies)
     e = key_code("request_code")
     date_t = strip_ws("date_text")
@@ -316,6 +327,7 @@ __all__ = [
     "page_items",
     "page_responses",
     "page_validation_report",
+    "parse_chosen",
     "parse_pages",
     "read_bodies",
     "read_page_ids",
