@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.functions.codes import key_code, request_code_of
+from panelwright.functions.parsing import finite_or_null
 from panelwright.functions.parsing import parse_period as parse_period_col
 from panelwright.functions.parsing import parse_value as parse_value_col
-from panelwright.operators import align, compare, features, fill, forecasts, metrics, panel, quality, records, reports, splits, vintage
+from panelwright.operators import align, compare, features, fill, forecasts, long_series, metrics, panel, quality, records, reports, splits, vintage
 from panelwright.plans import pipelines as P
 from panelwright.plans.merge import publish
 from panelwright.session import fresh_path
@@ -279,6 +280,24 @@ def make_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def long_series_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """All landed records as one long series in order of arrival, filled, lagged and split in time.
+
+    Each record is one step that carries a value of either core indicator or of
+    none.  Replaces the feature table ``out``.
+    """
+    value = finite_or_null(parse_value_col("value_text"))
+    steps = P.observations(spark, data_dir).select(
+        "obs_id", *[F.when(F.col("indicator_code") == code, value).alias(name) for code, name in align.CORE_INDICATORS]
+    )
+    rows, n = long_series.long_series_features(steps, "obs_id", P.CORE)
+    diffs = [features.diff_column(c) for c in P.CORE]
+    split = long_series.with_split_and_fold(rows, n).select(
+        "obs_id", "pos", *P.CORE, *features.lag_columns(P.CORE, 3), *diffs, "split", "fold"
+    )
+    return publish(split, out or fresh_path(spark, "tables", "long_series"))
+
+
 def feature_label_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label (growth) and the array of the nine other value columns."""
     return features.feature_label_split(P.partner_features(spark, data_dir))
@@ -435,6 +454,20 @@ def panel_upsert_latest(spark: SparkSession, data_dir: str, table: str | None =
     return merge_runs_into_panel(spark, table, P.bulk_candidates(spark, data_dir), read_table(spark, data_dir, "fetch_runs"))
 
 
+def refresh_features(spark: SparkSession, data_dir: str, out: str | None = None, run_ids: Sequence[int] | None = None) -> DataFrame:
+    """Apply bulk runs to the current panel and its feature table, and return the latter.
+
+    ``out`` keeps both tables between calls.  ``run_ids`` are the runs to apply;
+    by default all that have landed.  Only entities whose values changed get new rows.
+    """
+    from panelwright.plans.refresh import apply_runs
+
+    found = P.bulk_candidates(spark, data_dir)
+    if run_ids is not None:
+        found = found.where(F.col("run_id").isin(list(run_ids)))
+    return apply_runs(found, read_table(spark, data_dir, "fetch_runs"), out or fresh_path(spark, "refresh"))
+
+
 def current_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current long panel computed in one pass (no persistent table)."""
     return vintage.panel_upsert_latest(P.bulk_candidates(spark, data_dir), read_table(spark, data_dir, "fetch_runs"))
@@ -593,6 +626,16 @@ def backtest_leak_free(
     return past_only_bench(spark, P.partner_past(spark, data_dir, entities, start, end), fresh_path(spark, "bench_past"))
 
 
+def pooled_forest_backtest(spark: SparkSession, data_dir: str, test_from: int = 2020, out: str | None = None) -> DataFrame:
+    """One forest trained on all entities' years before ``test_from``, scored per entity on the later ones.
+
+    The new folder ``out`` receives the saved model and the predictions.
+    """
+    from panelwright.plans.pooled import pooled_backtest
+
+    return pooled_backtest(P.partner_past(spark, data_dir), out or fresh_path(spark, "pooled"), test_from)
+
+
 def forecast_next_period(
     spark: SparkSession, data_dir: str, entities: Sequence[str] | None = None, start: int | None = P.START_PERIOD
 ) -> DataFrame:
@@ -653,9 +696,10 @@ def _run_stream(spark: SparkSession, data_dir: str, name: str, build, key: list[
 
     base = out or fresh_path(spark, "streams", name)
     stream = so.read_landing(spark, _landing_path(spark, data_dir))
-    q = so.run_to_table(build(stream), f"{base}/checkpoint", f"{base}/table", key, mode)
+    built = build(stream)
+    q = so.run_to_table(built, f"{base}/checkpoint", f"{base}/table", key, mode)
     q.awaitTermination()
-    return so.latest_table(spark, f"{base}/table")
+    return so.read_keyed(spark, f"{base}/table", key, built.schema)
 
 
 def stream_landing_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -691,3 +735,12 @@ def stream_hourly_counts_with_watermark(spark: SparkSession, data_dir: str, out:
     from panelwright.streaming.observations import hourly_counts_with_watermark
 
     return _run_stream(spark, data_dir, "hourly_watermark", hourly_counts_with_watermark, ["hour_start"], out, "append")
+
+
+def stream_late_revisions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Per run: late records, and how many of them added to or revised the current panel when they landed."""
+    from panelwright.streaming.observations import read_landing
+    from panelwright.streaming.revisions import count_late_revisions
+
+    stream = read_landing(spark, _landing_path(spark, data_dir))
+    return count_late_revisions(stream, read_table(spark, data_dir, "fetch_runs"), out or fresh_path(spark, "streams", "late_revisions"))

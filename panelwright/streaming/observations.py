@@ -9,9 +9,7 @@ last committed batch without losing or double-applying rows.
 
 ``stream_current_panel`` and ``stream_first_arrival_dedup`` emit changed keys
 in ``update`` mode and upsert them into a keyed table per micro-batch
-(``foreachBatch``); the table is the versioned panel table of
-:mod:`panelwright.plans.merge`, whose merge is idempotent, so a batch
-replayed after a failure leaves the table unchanged.
+(``foreachBatch``), which rewrites only the table's buckets that the batch touches.
 """
 
 from __future__ import annotations
@@ -20,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.operators import records
+from panelwright.plans.buckets import Store
+from panelwright.plans.merge import new_version_path
 from panelwright.sources.tables import SCHEMAS
 
 
@@ -91,26 +91,26 @@ def current_panel_updates(stream: DataFrame, runs: DataFrame) -> DataFrame:
 
 def run_to_table(query_df: DataFrame, checkpoint: str, table: str, key: list[str], output_mode: str = "update",
                  available_now: bool = True):
-    """Run a streaming aggregate, upserting each micro-batch into a keyed Parquet table.
+    """Run a streaming aggregate, upserting each micro-batch into a keyed table.
 
-    The table is versioned (see :mod:`panelwright.plans.merge`): each batch
-    writes a new version holding the previous rows not in the batch plus the
-    batch's rows.  A batch re-run after a failure writes the same content to a
-    fresh attempt folder; a batch whose version is already committed is skipped.
+    A batch rewrites only the buckets that hold its keys (see
+    :mod:`panelwright.plans.buckets`): the stored rows not in the batch plus the
+    batch's rows.  Each batch publishes its own version, so one that is replayed
+    after a failure finds its version and is skipped.
     """
-    from panelwright.plans.merge import committed_versions, new_version_path, version_path
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        versions = committed_versions(spark, table)
-        if versions and versions[-1] >= batch_id + 1:
+        store = Store(batch.sparkSession, table, {"rows": key})
+        if store.version > batch_id:
             return
-        if versions:
-            prev = spark.read.parquet(version_path(spark, table, versions[-1]))
-            merged = prev.join(batch.select(*key), key, "left_anti").unionByName(batch)
-        else:
-            merged = batch
-        merged.write.parquet(new_version_path(table, batch_id + 1))
+        # Written once: the batch is used several times, and its aggregate must not run again.
+        landed = new_version_path(f"{table}/batch", batch_id + 1)
+        batch.write.parquet(landed)
+        batch = batch.sparkSession.read.schema(batch.schema).parquet(landed)
+        touched = store.touched("rows", batch)
+        if touched:
+            kept = store.read("rows", batch.schema, touched).join(batch.select(*key), key, "left_anti")
+            store.replace("rows", kept.select(*batch.columns).unionByName(batch), touched)
+        store.publish(batch_id + 1)
 
     writer = query_df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(upsert)
     if available_now:
@@ -118,10 +118,6 @@ def run_to_table(query_df: DataFrame, checkpoint: str, table: str, key: list[str
     return writer.start()
 
 
-def latest_table(spark: SparkSession, table: str) -> DataFrame:
-    from panelwright.plans.merge import committed_versions, version_path
-
-    versions = committed_versions(spark, table)
-    if not versions:
-        raise FileNotFoundError(table)
-    return spark.read.parquet(version_path(spark, table, versions[-1]))
+def read_keyed(spark: SparkSession, table: str, key: list[str], schema) -> DataFrame:
+    """The rows that :func:`run_to_table` has published so far."""
+    return Store(spark, table, {"rows": key}).read("rows", schema)
