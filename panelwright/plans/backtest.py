@@ -29,7 +29,8 @@ FEATURES = [
 ]
 #: What is known before the predicted year begins.
 PAST_FEATURES = features.lag_columns(P.CORE, 3)
-MIN_FOLD_TRAIN = 6
+#: Fewest training rows for a hold-out forest, and for folds.
+MIN_TRAIN, MIN_FOLD_TRAIN = 2, 6
 
 
 def _entity_counts(split_rows: DataFrame) -> DataFrame:
@@ -121,8 +122,10 @@ def forest_bench(
     counts = _entity_counts(pos)
     ok_rows = pos.where(F.col("cutoff") >= F.lit(MIN_FOLD_TRAIN))
 
-    model_table = write_models(spark, fit_holdout_models(ok_rows, n_trees, seed, columns), f"{out_dir}/models")
-    preds = predict_holdout(model_table, ok_rows, columns)
+    # Entities with too few rows for folds still get a forest and predictions, but no scores.
+    fit_rows = pos.where(F.col("cutoff") >= F.lit(MIN_TRAIN))
+    model_table = write_models(spark, fit_holdout_models(fit_rows, n_trees, seed, columns), f"{out_dir}/models")
+    preds = predict_holdout(model_table, fit_rows, columns)
     preds.write.parquet(f"{out_dir}/predictions")
     preds = spark.read.parquet(f"{out_dir}/predictions")
     scores = cross_validate(ok_rows, n_trees, seed, columns)

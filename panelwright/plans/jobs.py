@@ -19,7 +19,7 @@ from panelwright.functions.codes import key_code, request_code_of
 from panelwright.functions.parsing import finite_or_null
 from panelwright.functions.parsing import parse_period as parse_period_col
 from panelwright.functions.parsing import parse_value as parse_value_col
-from panelwright.operators import align, compare, features, fill, forecasts, long_series, metrics, panel, quality, records, reports, splits, vintage
+from panelwright.operators import align, compare, features, fill, forecasts, long_series, metrics, panel, quality, records, regions, reports, splits, vintage
 from panelwright.plans import pipelines as P
 from panelwright.plans.merge import publish
 from panelwright.session import fresh_path
@@ -679,6 +679,27 @@ def report_command(spark: SparkSession, data_dir: str, saved: str | None = None)
     return render_report(spark, f"{saved}/clean_panel", f"{saved}/features", f"{saved}/bench/metrics")
 
 
+def dashboard_command(spark: SparkSession, data_dir: str, saved: str | None = None, out: str | None = None) -> DataFrame:
+    """Every entity's dashboard page from saved results; replaces the table ``out``.
+
+    ``saved`` is a folder that :func:`save_benchmark` filled; the job fails when
+    one of its tables is missing.  Without it the benchmark runs first.
+    """
+    from panelwright.plans.dashboard import saved_pages
+
+    if saved is None:
+        saved = fresh_path(spark, "dashboard")
+        save_benchmark(spark, data_dir, saved)
+    return publish(saved_pages(spark, saved), out or fresh_path(spark, "tables", "pages"))
+
+
+def regional_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inflation and growth of every regional aggregate's members, by year."""
+    store = lambda rows: publish(rows, fresh_path(spark, "regions"))
+    members = regions.memberships(read_table(spark, data_dir, "geo_entities"), store)
+    return regions.regional_overview(P.partner_clean(spark, data_dir), members)
+
+
 # ---------------------------------------------------------------- streams
 
 def _landing_path(spark: SparkSession, data_dir: str) -> str:
