@@ -648,6 +648,31 @@ def forecast_next_period(
     return spark.read.parquet(f"{base}/forecasts")
 
 
+def forest_vs_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's hold-out errors beside each published forecaster's, over the entities and years of both."""
+    from panelwright.plans import backtest, comparisons
+
+    out = fresh_path(spark, "forecasters")
+    scores = backtest.past_only_bench(spark, P.partner_past(spark, data_dir), out)
+    return comparisons.against_forecasters(spark.read.parquet(f"{out}/predictions"), scores, read_table(spark, data_dir, "forecasts"))
+
+
+def inflation_forecast_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether past inflation improves the growth forecast, per entity and over all; written as a table."""
+    from panelwright.plans.comparisons import gain_from_inflation
+
+    out = fresh_path(spark, "inflation_gain")
+    return publish(gain_from_inflation(P.partner_past(spark, data_dir), out), f"{out}/gain")
+
+
+def forecast_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth forecasts from the downloaded data as it stood after every bulk run; written as a table."""
+    from panelwright.plans.comparisons import forecasts_by_vintage
+
+    out = fresh_path(spark, "vintages")
+    return publish(forecasts_by_vintage(P.per_run_first(spark, data_dir), read_table(spark, data_dir, "fetch_runs"), out), f"{out}/forecasts")
+
+
 def save_benchmark(
     spark: SparkSession, data_dir: str, out: str, entities: Sequence[str] | None = None,
     start: int | None = P.START_PERIOD, end: int | None = None,
