@@ -29,6 +29,8 @@ MIN_SITES = 10
 NEAR = 0.2
 #: log2 of the sketch's buckets; its standard error is about 2.6 %.
 SKETCH_BITS = 10
+#: Tasks among which the places of one line are dealt when lines are looked up.
+SALTS = 16
 
 
 def _trimmed(line: Column) -> Column:
@@ -45,6 +47,12 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "site", place.alias("place", "line")).where("line is not null")
 
 
+def _look_up(lines: DataFrame, wanted: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``lines`` with the few ``wanted`` ones, which are repeated so that a common line is spread over tasks."""
+    salted = lines.withColumn("salt", F.pmod(F.xxhash64("doc_id", "text_hash", "place"), F.lit(SALTS)).cast("int"))
+    return salted.join(wanted.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), ["line", "salt"], how).drop("salt")
+
+
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Lines on ``min_sites`` sites or more: hash, sites, and where the line stands first."""
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "place"))
@@ -56,7 +64,7 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     )
     near = spread.where(F.col("sites") <= min_sites * (1 + NEAR)).select("line")
     exact = (
-        lines.join(near, "line", "left_semi").select("line", "site").distinct()
+        _look_up(lines, near, "left_semi").select("line", "site").distinct()
         .groupBy("line").agg(F.count("site").alias("exact"))
     )
     counted = spread.join(exact, "line", "left").withColumn("sites", F.coalesce("exact", "sites")).drop("exact")
@@ -70,7 +78,7 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     boilerplate = boilerplate_lines(lines, min_sites).select("line", "first")
     stays = (F.col("first.doc_id").eqNullSafe(F.col("doc_id"))) & (F.col("first.text_hash") == F.col("text_hash")) & (F.col("first.place") == F.col("place"))
     removed = (
-        lines.join(boilerplate, "line").where(~stays)
+        _look_up(lines, boilerplate).where(~stays)
         .groupBy(F.col("doc_id").alias("removed_id"), "text_hash").agg(F.collect_set("place").alias("removed_places"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("removed_id")) & (F.xxhash64("text") == F.col("text_hash"))

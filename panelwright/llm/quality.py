@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.llm.common import per_batch, read_table, text_or_empty
+from panelwright.llm.common import per_batch, read_table, slices, text_or_empty
 from panelwright.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -179,10 +179,11 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_
 
     def start():
         def work(batch):
-            measures, _, lines = line_measures(batch.column("text").to_pylist())
-            ends = np.cumsum(lines)
-            rows = [measures[e - n : e].astype("<f4").tobytes() for e, n in zip(ends, lines, strict=True)]
-            return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality").cast(pa.int32()), pa.array(rows, pa.binary())], ["doc_id", "quality", "measures"])
+            for part in slices(batch):
+                measures, _, lines = line_measures(part.column("text").to_pylist())
+                ends = np.cumsum(lines)
+                rows = [measures[e - n : e].astype("<f4").tobytes() for e, n in zip(ends, lines, strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("quality").cast(pa.int32()), pa.array(rows, pa.binary())], ["doc_id", "quality", "measures"])
 
         return work
 
@@ -203,10 +204,8 @@ def score(docs: DataFrame, model: LineField | None) -> DataFrame:
 
     def start():
         def work(batch):
-            texts = [t or "" for t in batch.column(batch.schema.get_field_index("text")).to_pylist()]
-            for at in range(0, len(texts), 1000):
-                part = batch.slice(at, 1000)
-                scores = shared.value.scores(texts[at : at + 1000])
+            for part in slices(batch):
+                scores = shared.value.scores([t or "" for t in part.column(part.schema.get_field_index("text")).to_pylist()])
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)], [*part.schema.names, "score"])
 
         return work
