@@ -68,6 +68,11 @@ def pieces_of_text(text: str) -> list[str]:
     return [text] if re.search(SPACE_AFTER_SPACE, text) else text.split(" ")
 
 
+def _is_plain(piece: str) -> bool:
+    """ASCII letters alone are one word, together with a space before them."""
+    return piece.isascii() and piece.isalpha()
+
+
 def _bind(value: Column, body) -> Column:
     """Evaluate ``value`` once and use it in ``body``."""
     return F.element_at(F.transform(F.array(value), body), 1)
@@ -137,7 +142,7 @@ def _count_words(batches):
         words: Counter = Counter()
         for lead, pieces in (("", first), (" ", others)):
             for piece, n in pieces.items():
-                for word in split.findall(lead + piece):
+                for word in (lead + piece,) if _is_plain(piece) else split.findall(lead + piece):
                     if len(word) <= TABLE_WORD_CHARS:
                         words[word] += n
             pieces.clear()
@@ -233,18 +238,18 @@ class _Encoder(dict):
         super().__init__()
         self.ranks, self.table, self.split = ranks, table, regex.compile(SPLIT_PATTERN)
 
+    def word(self, word: str) -> bytes:
+        found = self.table.get(word)
+        if found is None:
+            ids = merge_word(word.encode(), self.ranks)
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        return found
+
     def ids(self, piece: str) -> bytes:
-        table, out = self.table, []
-        for word in self.split.findall(piece):
-            found = table.get(word)
-            if found is None:
-                ids = merge_word(word.encode(), self.ranks)
-                found = struct.pack(f"<{len(ids)}I", *ids)
-            out.append(found)
-        return b"".join(out)
+        return b"".join(map(self.word, self.split.findall(piece)))
 
     def __missing__(self, piece: str) -> bytes:
-        out = self.ids(" " + piece)
+        out = self.word(" " + piece) if _is_plain(piece) else self.ids(" " + piece)
         if len(piece) <= TABLE_WORD_CHARS:
             self[piece] = out
         return out
