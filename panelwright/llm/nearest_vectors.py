@@ -21,8 +21,6 @@ once.  A query with fewer candidates than asked for returns all of them.
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -52,7 +50,6 @@ def candidates_wanted(n: int) -> int:
     return max(FLOOR, int(FACTOR * n**GROWTH))
 
 
-@cache
 def _signs(size: int, table: int) -> np.ndarray:
     return np.random.default_rng([size, table]).choice([-1.0, 1.0], (3, size))
 
