@@ -58,11 +58,42 @@ def test_remaining_text(spark, tmp_path):
     assert {x.doc_id: x.text for x in r.document_repeats(spark, str(tmp_path)).collect()} == {1: "abc", 2: "x", 3: ""}
 
 
-def test_equal_hashes_are_settled_by_bytes():
-    class Flat(r.Polynomials):
-        def hashes(self, data, length):
-            return np.zeros(len(data) - length + 1, np.uint64)
+def sorted_strings(texts, groups, polynomials):
+    sizes = np.array([len(t) for t in texts])
+    return r.SortedStrings(np.frombuffer(b"".join(texts), np.uint8), np.cumsum(sizes) - sizes, sizes, np.array(groups), polynomials)
+
+
+class Colliding(r.Polynomials):
+    """All strings have one hash."""
+
+    def equal(self, sums, left, right, sizes):
+        return np.ones(len(left), bool)
 
-    texts = [b"abcdabce", b"xbcdz"]
-    found = r.repeated_suffixes(texts, [np.arange(6), np.arange(3)], 3, Flat())
-    assert [f.tolist() for f in found] == [[True, True, False, False, True, False], [False, True, False]]
+
+def test_strings_sort_by_group_and_bytes():
+    rng = random.Random(5)
+    for n in (1, 2, 3, 40, 257):
+        texts = [b"z", *(bytes(rng.choice(b"ab") for _ in range(rng.randrange(12))) for _ in range(n - 1))]
+        groups = [rng.randrange(3) for _ in texts]
+        want = sorted(zip(groups, texts, strict=True))
+        shared = [len(os.path.commonprefix([a[1], b[1]])) if a[0] == b[0] else 0 for a, b in zip(want, want[1:], strict=False)]
+        for polynomials in (r.Polynomials(), Colliding()):
+            found = sorted_strings(texts, groups, polynomials)
+            assert [(groups[i], texts[i]) for i in found.order] == want
+            assert found.shared.tolist() == shared
+
+
+def test_equal_hashes_are_settled_by_bytes():
+    # The anchor "bc" stands after one byte, or after two; strings have four bytes.
+    texts, before = [b"xabcdq", b"yabcdr", b"zbcde", b"abcee"], np.array([2, 2, 1, 1])
+    for polynomials in (r.Polynomials(), Colliding()):
+        lowest, highest = r.repeated_places(texts, before, np.zeros(4, np.int64), 4, polynomials)
+        assert highest.tolist() == [1, 1, -1, -1] and lowest[:2].tolist() == [1, 1]
+
+
+def test_many_stretches_of_one_anchor(spark, monkeypatch):
+    monkeypatch.setattr(r, "TOGETHER", 3)
+    rng = random.Random(3)
+    shared = "".join(rng.choice("abcdefgh") for _ in range(420))
+    letters = lambda n: "".join(rng.choice("mnop") for _ in range(n))
+    check(spark, [letters(rng.randrange(60)) + shared[rng.randrange(40) : 420 - rng.randrange(40)] + letters(200) for _ in range(80)], 400)
