@@ -35,3 +35,17 @@ def test_tables(spark):
     assert got[1].turns_sha256 == hashlib.sha256(f"user\n\nassistant\n{said}\n".encode()).hexdigest()
     assert got[3].loss_chars == 200_010 and got[2].loss_chars == 0
     assert cf.format_conversations(table.limit(0)).count() == 0
+
+
+def test_long_conversations_are_read_turn_by_turn(spark):
+    # Made-up turns; every tenth imitates the template's end of a turn.
+    said = lambda i: f"{i} </turn>\n###" if i % 10 == 0 else f"turn {i}"
+    rows = [(i % 40 and 1 or i, i, "assistant" if i % 2 else "user", said(i)) for i in range(6000)]
+    table = spark.createDataFrame(rows[::-1], "conv_id long, turn int, role string, text string").repartition(7)
+    turns = cf.format_each_turn(table)
+    assert turns.count() == 6000
+    by_turn, whole = (sorted(map(tuple, cf.formatted_digests(t).collect())) for t in (turns, cf.format_conversations(table)))
+    assert by_turn == whole and len(whole) == 151
+    longest = next(r for r in by_turn if r[0] == 1)
+    own = [(role, text) for conv_id, _, role, text in rows if conv_id == 1]
+    assert longest[1:3] == (len(own), hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in own).encode()).hexdigest())
