@@ -1,6 +1,6 @@
 """Licence notices in documents, by a positional index of rare words.
 
-The notices below are indexed by word and position.  A word's weight is its
+Notices, the ones below or the caller's own, are indexed by word and position.  A word's weight is its
 inverse document frequency over the whole corpus, so the rarest licence words
 lead.  A document's licence words are looked up in the index; each hit says
 where the notice would have to begin, and hits that agree on that place add up.
@@ -15,6 +15,9 @@ non-ASCII characters.  Null texts count as empty.  DataFrame functions only.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,12 +72,22 @@ def _phrase_places(words: Column) -> Column:
     return F.filter(F.transform(words, at), lambda x: x.isNotNull())
 
 
-def _index() -> list[tuple[int, str, str, int, bool]]:
+def _plain_words(text: str) -> list[str]:
+    """The words of one notice, by the same rule as those of documents."""
+    lower = re.sub("[A-Z]+", lambda m: m[0].lower(), text)
+    return [w for w in re.split(NO_WORD, lower) if w]
+
+
+def _index(notices: Sequence[tuple[str, str, str]]) -> list[tuple[int, str, str, int, bool]]:
     """Postings: notice, label, word, position, and whether the key phrase needs it."""
     rows = []
-    for n, (label, notice, key) in enumerate(NOTICES):
-        words, phrase = notice.split(), key.split()
-        first = next(i for i in range(len(words)) if words[i : i + len(phrase)] == phrase)
+    for n, (label, notice, key) in enumerate(notices):
+        words, phrase = _plain_words(notice), _plain_words(key)
+        first = next((i for i in range(len(words)) if phrase and words[i : i + len(phrase)] == phrase), None)
+        if first is None:
+            raise ValueError(f"the notice for {label!r} doesn't hold its key phrase {key!r}")
+        if set(phrase) <= set(COMMON):
+            raise ValueError(f"the key phrase {key!r} for {label!r} has common words only")
         for i, word in enumerate(words):
             needed = first <= i < first + len(phrase)
             if needed or word not in COMMON:
@@ -82,14 +95,19 @@ def _index() -> list[tuple[int, str, str, int, bool]]:
     return rows
 
 
-def find_licenses(docs: DataFrame) -> DataFrame:
-    """One row for each document: its phrases, its labels, and how surely a notice stands in it."""
-    spark, postings = docs.sparkSession, _index()
+def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str, str]] = NOTICES) -> DataFrame:
+    """One row for each document: its phrases, its labels, and how surely a notice stands in it.
+
+    ``notices`` lists label, text and key phrase of each notice to look for, in any
+    case and punctuation.  Their index is sent to all tasks, so it should hold
+    licence texts, not a corpus.  Without notices only the three phrases count.
+    """
+    spark, postings = docs.sparkSession, _index(notices)
     rare = sorted({word for _, _, word, _, _ in postings if word not in COMMON})
     common = sorted({word for _, _, word, _, _ in postings if word in COMMON})
     text = text_or_empty()
     # A notice needs at least one of its rare words; without any, nothing else is looked at.
-    some = F.arrays_overlap("words", F.array(*map(F.lit, rare)))
+    some = F.arrays_overlap("words", F.array(*map(F.lit, rare)).cast("array<string>"))
     none = F.array().cast("array<struct<start:bigint,label:string>>")
     listed = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.cast("long").alias("place"))), lambda x: x["word"].isin(rare + common))
     scanned = stored(

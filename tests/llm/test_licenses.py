@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import re
 
+import pytest
+
 from panelwright.llm import licenses as li
 
 TEXTS = [
@@ -40,6 +42,18 @@ def test_odd_texts(spark):
     assert li.find_licenses(docs.limit(0)).count() == 0
 
 
+def test_own_notices(spark):
+    # Notices and texts are made up for the test.
+    notices = [("house", "Use of this Widget-Data is granted to partners of Example Works.", "partners of Example Works")]
+    texts = ["a use of THIS widget data is granted to partners of example works b", "partners of example works", "use of this widget data is granted to partners", "MIT License"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in li.find_licenses(docs, notices).collect()} == {0: "house", 1: "", 2: "", 3: "mit"}
+    assert {r.doc_id: r.labels for r in li.find_licenses(docs, []).collect()} == {0: "", 1: "", 2: "", 3: "mit"}
+    for notice in (("house", "some words", "other words"), ("house", "this is free", "this is"), ("house", "", "")):
+        with pytest.raises(ValueError, match="key phrase"):
+            li.find_licenses(docs, [notice])
+
+
 def test_documents(spark, data_root):
     data = os.path.join(data_root, "sf0.01")
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data}/documents.parquet").collect()}
