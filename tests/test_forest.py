@@ -112,3 +112,20 @@ def test_adding_a_constant_to_the_labels_shifts_the_predictions():
     low = forest.predict(forest.fit_forest(X, y, 30), X)
     high = forest.predict(forest.fit_forest(X, y + 10_000, 30), X)
     assert np.allclose(high - low, 10_000, atol=1e-6)
+
+
+def test_samples_are_sorted_once_however_deep_the_trees(monkeypatch):
+    sort, calls = np.argsort, []
+    monkeypatch.setattr(forest.np, "argsort", lambda *args, **kw: calls.append(1) or sort(*args, **kw))
+    counts = []
+    for n in (4, 150):
+        calls.clear()
+        forest.fit_forest(*data(8, n), 10)
+        counts.append(len(calls))
+    assert counts[0] == counts[1]
+
+
+def test_no_split_beside_a_missing_value():
+    X = np.array([[1.0], [2.0], [np.nan]])
+    f = forest.fit_forest(X, np.array([0.0, 0.0, 1.0]), 1, bootstrap=False)
+    assert forest.predict(f, X) == pytest.approx([0.0, 0.5, 0.5])
