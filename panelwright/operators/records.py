@@ -9,13 +9,16 @@ never replaces an earlier null.
 
 Deduplication is a grouped aggregate, not a window: ``min_by`` keeps the value
 of the smallest ``obs_id`` (null values included, since only the ordering
-column must be non-null), and Spark combines it map-side before the shuffle.
-A hot key -- an aggregate requested in every run, again and again -- is
-therefore collapsed in each task instead of being sorted in one.
+column must be non-null).  Within a run hardly any key repeats, so combining
+records before the shuffle would hold nearly all rows of a file part in memory
+and save no traffic.  Records are therefore shuffled by key first, and a task
+holds only the keys of its partition.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,10 +58,15 @@ def candidate_records(obs: DataFrame) -> DataFrame:
     )
 
 
-def dedup_keep_first(candidates: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """One row per key: the value of the earliest arrival and its ``obs_id``."""
+def shuffle_by_key(rows: DataFrame, key: Sequence[str], parts: int | None = None) -> DataFrame:
+    """All rows of a key in one partition, of ``parts`` in all (by default as many as Spark chooses)."""
+    return rows.repartition(*([parts] if parts else []), *key)
+
+
+def dedup_keep_first(candidates: DataFrame, key: list[str] | None = None, parts: int | None = None) -> DataFrame:
+    """One row per key: the value of the earliest arrival and its ``obs_id``; see :func:`shuffle_by_key` for ``parts``."""
     key = key or DEDUP_KEY
-    return candidates.groupBy(*key).agg(
+    return shuffle_by_key(candidates, key, parts).groupBy(*key).agg(
         F.min_by("value", "obs_id").alias("value"),
         F.min("obs_id").alias("obs_id"),
     )

@@ -45,3 +45,13 @@ def test_dedup_is_order_free(spark):
     a = records.dedup_keep_first(records.candidate_records(obs)).collect()
     b = records.dedup_keep_first(records.candidate_records(obs.repartition(7).orderBy("value_text"))).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+def below_the_shuffle(df):
+    """The part of the plan that runs before the records are shuffled."""
+    return df._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+
+
+def test_first_arrivals_are_combined_after_the_shuffle(spark):
+    found = records.candidate_records(spark.createDataFrame(ROWS, SCHEMA))
+    assert "Aggregate" not in below_the_shuffle(records.dedup_keep_first(found))
