@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from panelwright.operators import records
+from panelwright.operators import align, records
 
 SCHEMA = "obs_id long, run_id long, request_code string, record_code string, indicator_code string, date_text string, value_text string"
 
@@ -55,3 +55,8 @@ def below_the_shuffle(df):
 def test_first_arrivals_are_combined_after_the_shuffle(spark):
     found = records.candidate_records(spark.createDataFrame(ROWS, SCHEMA))
     assert "Aggregate" not in below_the_shuffle(records.dedup_keep_first(found))
+
+
+def test_aligned_records_are_combined_after_the_shuffle(spark):
+    found = records.candidate_records(spark.createDataFrame(ROWS, SCHEMA))
+    assert "Aggregate" not in below_the_shuffle(align.align_first_records(found, [("A", "a"), ("B", "b")]))
