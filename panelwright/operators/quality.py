@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.codes import key_code
-from panelwright.operators.records import keyed_records
+from panelwright.operators.records import keyed_records, shuffle_by_key
 
 
 def coverage_matrix(panel: DataFrame, series: Sequence[str] = ("entity", "indicator_code")) -> DataFrame:
@@ -88,16 +88,22 @@ def orphan_codes(sources: dict[str, DataFrame], register: DataFrame) -> DataFram
     return allc.where(F.col("code").isNotNull()).join(known, "code", "left_anti").select("source", "code", "n_rows")
 
 
-def bulk_run_summary(runs: DataFrame, obs: DataFrame, late_hours: int = 24) -> DataFrame:
+def bulk_run_summary(runs: DataFrame, obs: DataFrame, late_hours: int = 24, parts: int | None = None) -> DataFrame:
     """Per bulk run: rows landed, counted, rejected by reason, and landed late.
 
     The first record of each key counts, even with a bad value; the others are
-    duplicates.  Records are read once and summed per key, then per run.
+    duplicates.  Records are read once and summed per key, then per run.  They are
+    shuffled by key (to ``parts`` partitions) before they are summed, so a task holds
+    only its partition's keys; a run's rejected records, which need no key, are spread
+    over several.
     """
     late = F.col("loaded_at") > F.col("fetched_at") + F.expr(f"INTERVAL {late_hours} HOURS")
     valid = F.col("rejected").isNull()
     key = [F.when(valid, F.col(c)).alias(c) for c in ("entity", "indicator_code", "period")]
-    per_key = keyed_records(obs).groupBy("run_id", "rejected", *key).agg(F.count("*").alias("n"), F.count(F.when(late, 1)).alias("late"))
+    part = F.when(~valid, F.col("obs_id") % 64).alias("part")
+    keyed = keyed_records(obs).select("run_id", "rejected", *key, part, late.alias("late"))
+    groups = [c for c in keyed.columns if c != "late"]
+    per_key = shuffle_by_key(keyed, groups, parts).groupBy(*groups).agg(F.count("*").alias("n"), F.count_if("late").alias("late"))
     per_run = per_key.groupBy("run_id").agg(
         F.sum("n").alias("n_rows"),
         F.count(F.when(valid, 1)).alias("n_counted"),

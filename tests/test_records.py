@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from panelwright.operators import align, records
+from pyspark.sql import functions as F
+
+from panelwright.operators import align, quality, records
 
 SCHEMA = "obs_id long, run_id long, request_code string, record_code string, indicator_code string, date_text string, value_text string"
 
@@ -60,3 +62,12 @@ def test_first_arrivals_are_combined_after_the_shuffle(spark):
 def test_aligned_records_are_combined_after_the_shuffle(spark):
     found = records.candidate_records(spark.createDataFrame(ROWS, SCHEMA))
     assert "Aggregate" not in below_the_shuffle(align.align_first_records(found, [("A", "a"), ("B", "b")]))
+
+
+def test_run_summaries_are_summed_after_the_shuffle(spark):
+    now = F.current_timestamp()
+    obs = spark.createDataFrame(ROWS, SCHEMA).withColumns({"fetched_at": now, "loaded_at": now})
+    runs = spark.createDataFrame([(10, "bulk", None), (12, "bulk", None)], "run_id long, mode string, finished_at timestamp")
+    found = quality.bulk_run_summary(runs, obs)
+    assert "Aggregate" not in below_the_shuffle(found)
+    assert {tuple(r) for r in found.collect()} == {(10, True, 8, 3, 2, 2, 1, 0), (12, True, 0, 0, 0, 0, 0, 0)}
