@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from panelwright.operators import align, quality, records
+from panelwright.streaming import observations
 
 SCHEMA = "obs_id long, run_id long, request_code string, record_code string, indicator_code string, date_text string, value_text string"
 
@@ -71,3 +72,9 @@ def test_run_summaries_are_summed_after_the_shuffle(spark):
     found = quality.bulk_run_summary(runs, obs)
     assert "Aggregate" not in below_the_shuffle(found)
     assert {tuple(r) for r in found.collect()} == {(10, True, 8, 3, 2, 2, 1, 0), (12, True, 0, 0, 0, 0, 0, 0)}
+
+
+def test_streamed_records_are_combined_after_the_shuffle(spark, tmp_path):
+    stream = observations.read_landing(spark, str(tmp_path))
+    plan = observations.first_arrival(stream)._jdf.queryExecution().analyzed().toString()
+    assert 0 <= plan.find("Aggregate") < plan.find("RepartitionByExpression")
