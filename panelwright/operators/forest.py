@@ -74,6 +74,11 @@ def _tol(score: np.ndarray) -> np.ndarray:
     return 1e-10 * np.maximum(1.0, np.abs(score))
 
 
+def _where(values: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    """The masked values, flat and in order.  Looking up their places first is several times faster than ``values[mask]``."""
+    return values.ravel().take(np.flatnonzero(mask))
+
+
 class _Nodes:
     """Statistics of nodes whose drawn samples stand side by side in ``row``."""
 
@@ -82,7 +87,8 @@ class _Nodes:
         w, y = weight[row], label[row]
         self.weight, self.sum = np.add.reduceat(w, starts), np.add.reduceat(w * y, starts)
         self.mean = self.sum / self.weight
-        self.open = np.maximum.reduceat(y, starts) > np.minimum.reduceat(y, starts)
+        changes = np.concatenate(([0], np.cumsum((y[1:] > y[:-1]) | (y[1:] < y[:-1]))))
+        self.open = changes[starts + sizes - 1] > changes[starts]
 
 
 def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 300, seed: int = 42, bootstrap: bool = True) -> Forest:
@@ -107,7 +113,8 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 300, seed: int = 42,
 
     # The drawn slots of all nodes that may split: per feature in its order, node by node.  Every
     # feature has the same nodes at the same places, and the order holds from level to level.
-    slots = (np.arange(T)[None, :, None] * n + order[:, None, :])[W[:, order].transpose(1, 0, 2) > 0].reshape(n_feat, -1)
+    slots = np.arange(T)[None, :, None] * n + order[:, None, :]
+    slots = _where(slots, weight.take(slots) > 0).reshape(n_feat, -1)
     sizes = np.count_nonzero(W, axis=1)
     nodes = _Nodes(slots[0], sizes, weight, label)
     place, level_tree, level_value = np.arange(T), np.arange(T), nodes.mean  # place: of the nodes within their level
@@ -129,8 +136,8 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 300, seed: int = 42,
         # With labels centred per node, a split's gain is sum_left^2 * total / (w_left * w_right), and running sums
         # are back at zero where the next node begins.  The factor total is the same within a node and comes later.
         centred[slots[0]] = weight[slots[0]] * (label[slots[0]] - mean[node])
-        score = np.cumsum(centred[slots], axis=1)
-        w_left = np.cumsum(weight[slots], axis=1)
+        score = np.cumsum(centred.take(slots), axis=1)
+        w_left = np.cumsum(weight.take(slots), axis=1)
         w_left -= (np.cumsum(total) - total)[node]
         score *= score
         with np.errstate(divide="ignore", invalid="ignore"):
@@ -145,11 +152,12 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 300, seed: int = 42,
         most = best.max(axis=0)
         splits = np.isfinite(most)
         near = _tol(np.where(splits, most * total + base, 0.0)) / total
-        best_f = np.argmin(np.where(best >= most - near, tie_order.random((n_feat, A))[:, place], 2.0), axis=0)
+        best_f = np.argmin(np.where(best >= most - near, tie_order.random((n_feat, A)).take(place, axis=1), 2.0), axis=0)
         # Best position: the feature's first one within tolerance of its best.
         at = best_f[node] * E + np.arange(E)
         hit = np.flatnonzero((score.ravel()[at] >= (best[best_f, np.arange(sizes.size)] - near)[node]) & splits[node])
-        first = hit[np.flatnonzero(np.diff(node[hit], prepend=-1))]
+        hit_node = node[hit]
+        first = hit[np.flatnonzero(np.concatenate(([True], hit_node[1:] != hit_node[:-1])))] if hit.size else hit
 
         chosen, split_place = best_f[splits], place[splits]
         row = slots.ravel()[at]
@@ -170,13 +178,13 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 300, seed: int = 42,
         last = np.zeros(sizes.size, np.int64)
         last[splits] = first
         row, goes_left = row[splits[node]], (np.arange(E) <= last[node])[splits[node]]
-        row = np.concatenate((row[goes_left], row[~goes_left]))
+        row = np.concatenate((_where(row, goes_left), _where(row, ~goes_left)))
         sizes = np.concatenate((n_left, sizes[splits] - n_left))
         nodes = _Nodes(row, sizes, weight, label)
         place = np.concatenate((2 * nth, 2 * nth + 1))
         side[row] = np.repeat(np.where(nodes.open, np.repeat([1, 2], first.size), 0), sizes)
-        sides = side[slots]
-        slots = np.concatenate([slots[sides == k].reshape(n_feat, -1) for k in (1, 2)], axis=1)
+        sides = side.take(slots)
+        slots = np.concatenate([_where(slots, sides == k).reshape(n_feat, -1) for k in (1, 2)], axis=1)
         level_value = np.empty(place.size)
         level_value[place] = nodes.mean
         level_tree = np.repeat(level_tree[feature >= 0], 2)

@@ -125,6 +125,12 @@ def test_samples_are_sorted_once_however_deep_the_trees(monkeypatch):
     assert counts[0] == counts[1]
 
 
+def test_masked_values_come_flat_and_in_order():
+    values = np.arange(12).reshape(3, 4)
+    mask = values % 3 == 1
+    assert np.array_equal(forest._where(values, mask), values[mask])
+
+
 def test_no_split_beside_a_missing_value():
     X = np.array([[1.0], [2.0], [np.nan]])
     f = forest.fit_forest(X, np.array([0.0, 0.0, 1.0]), 1, bootstrap=False)
