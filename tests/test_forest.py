@@ -6,6 +6,8 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from panelwright.operators import forest, models
 
@@ -82,6 +84,26 @@ def test_spark_fit_and_predict_equals_kernel(spark, scratch):
         assert [got[(e, r[1])] for r in te] == pytest.approx(list(want), rel=1e-12, abs=1e-12)
 
 
+def test_fits_are_spread_over_tasks_although_rows_already_lie_by_entity(spark):
+    _, df = per_entity_rows(spark)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    # As many partitions as a fit asks for at least, so that both ways to deal the rows could be taken for the same.
+    spark.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism * 4))
+    try:
+        counted = df.where("role = 'train'").withColumn("n", F.count("*").over(Window.partitionBy("entity"))).where("n > 1")
+        fitted = models.fit_models(counted, n_trees=2).select("entity", F.spark_partition_id().alias("task")).distinct().collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len({r.task for r in fitted}) > 1
+
+
+def test_predictions_need_no_split_gains(spark):
+    _, df = per_entity_rows(spark)
+    fitted, test = models.fit_models(df.where("role = 'train'"), n_trees=5), df.where("role = 'test'")
+    found = [sorted(models.predict_with_models(m, test).collect()) for m in (fitted, fitted.drop("gain"))]
+    assert found[0] == found[1] and len(found[0]) == 15
+
+
 def test_fit_and_predict_in_one_pass_equals_two_steps(spark):
     _, df = per_entity_rows(spark)
     one = {(r.entity, r.period): r.prediction for r in models.fit_and_predict(df, keys=["entity"], n_trees=10).collect()}
