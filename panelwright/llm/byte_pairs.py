@@ -173,17 +173,21 @@ def frequent_words(docs: DataFrame, most: int = TABLE_WORDS) -> DataFrame:
     return words.where(F.col("n") >= least).select("word")
 
 
-def word_table(docs: DataFrame, ranks: dict[bytes, int], most: int = TABLE_WORDS) -> dict[str, bytes]:
-    """Frequent words with their ids, packed as little-endian unsigned 32-bit integers."""
+def word_table(docs: DataFrame, ranks: dict[bytes, int], most: int = TABLE_WORDS) -> pa.Table:
+    """Frequent words (``word``) with their ``ids``, packed as little-endian unsigned 32-bit integers.
+
+    It stays a table of two columns until a task looks words up, because hundreds
+    of thousands of Python objects would take the driver several times its size.
+    """
     spark = docs.sparkSession
     words = frequent_words(docs, most).repartition(max(spark.sparkContext.defaultParallelism * 2, 8))
     encoded = stored(words.select("word", merged_ids(F.col("word"), rank_map(ranks)).alias("ids")), "word_ids").toArrow()
     ids = encoded.column("ids").combine_chunks()
-    flat = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes()
-    sizes = ids.value_lengths().to_numpy(zero_copy_only=False).astype(int) * 4
-    ends = np.cumsum(sizes)
-    starts = ends - sizes
-    return {w: flat[a:b] for w, a, b in zip(encoded.column("word").to_pylist(), starts.tolist(), ends.tolist(), strict=True)}
+    flat = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4")
+    ends = np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False).astype(np.int32) * 4, dtype=np.int32)
+    places = np.concatenate(([0], ends)).astype(np.int32)
+    packed = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(places), pa.py_buffer(flat)])
+    return pa.table({"word": encoded.column("word"), "ids": packed})
 
 
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -285,7 +289,8 @@ def encode(docs: DataFrame, ranks_path: str, most: int = TABLE_WORDS, decoded: b
     result = docs.withColumn("token_ids", F.lit(b""))
 
     def run(batches):
-        encoder = _Encoder(*shared.value)
+        ranks, words = shared.value
+        encoder = _Encoder(ranks, dict(zip(*(column.to_pylist() for column in words.columns), strict=True)))
         pieces = {rank: piece for piece, rank in encoder.ranks.items()} if decoded else {}
         for batch in batches:
             for part in slices(batch):

@@ -43,6 +43,16 @@ def test_without_room_in_the_word_table(spark):
     check(spark, 0)
 
 
+def test_word_table_stays_in_columns(spark):
+    words = ["one", " two", " ééé", " 🙂🙂", " 12345"]
+    docs = spark.createDataFrame([("".join(words),), (None,)], "text string")
+    table = bp.word_table(docs, bp.read_ranks(PATH))
+    assert isinstance(table, pa.Table)
+    want = {w: b"".join(i.to_bytes(4, "little") for i in library().encode_ordinary(w)) for w in words}
+    assert dict(zip(*(column.to_pylist() for column in table.columns), strict=True)) == want
+    assert bp.word_table(docs.where("text is null"), bp.read_ranks(PATH)).num_rows == 0
+
+
 def test_whole_table(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
     got = {r.doc_id: r for r in bp.token_digests(spark, data).collect()}
