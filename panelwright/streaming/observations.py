@@ -23,6 +23,21 @@ from panelwright.plans.merge import new_version_path
 from panelwright.sources.tables import SCHEMAS
 
 
+#: Landed bytes for each partition of a stream's state.
+STATE_BYTES = 4_000_000
+
+
+def state_partitions(spark: SparkSession, path: str, part_bytes: int = STATE_BYTES) -> int:
+    """Partitions for the state of a stream over ``path``: more for more landed data, at least the session's number.
+
+    With a fixed number, the memory that a task needs for its keys grows with the data.
+    """
+    landing = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = landing.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    landed = sum(fs.getContentSummary(found.getPath()).getLength() for found in fs.globStatus(landing) or ())
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), landed // part_bytes + 1)
+
+
 def read_landing(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Observations landing as Parquet files under ``path`` (a folder or a glob)."""
     reader = spark.readStream.schema(SCHEMAS["observations"])
@@ -90,13 +105,14 @@ def current_panel_updates(stream: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def run_to_table(query_df: DataFrame, checkpoint: str, table: str, key: list[str], output_mode: str = "update",
-                 available_now: bool = True):
+                 available_now: bool = True, partitions: int | None = None):
     """Run a streaming aggregate, upserting each micro-batch into a keyed table.
 
     A batch rewrites only the buckets that hold its keys (see
     :mod:`panelwright.plans.buckets`): the stored rows not in the batch plus the
     batch's rows.  Each batch publishes its own version, so one that is replayed
-    after a failure finds its version and is skipped.
+    after a failure finds its version and is skipped.  ``partitions`` is the number of
+    state partitions of a new stream; a resumed one keeps the number in its checkpoint.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, table, {"rows": key})
@@ -115,7 +131,14 @@ def run_to_table(query_df: DataFrame, checkpoint: str, table: str, key: list[str
     writer = query_df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(upsert)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    conf = query_df.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    try:
+        # The stream takes over the session's settings when it starts.
+        conf.set("spark.sql.shuffle.partitions", str(partitions or before))
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
 
 
 def read_keyed(spark: SparkSession, table: str, key: list[str], schema) -> DataFrame:
