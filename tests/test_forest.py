@@ -157,3 +157,38 @@ def test_no_split_beside_a_missing_value():
     X = np.array([[1.0], [2.0], [np.nan]])
     f = forest.fit_forest(X, np.array([0.0, 0.0, 1.0]), 1, bootstrap=False)
     assert forest.predict(f, X) == pytest.approx([0.0, 0.5, 0.5])
+
+
+def test_forests_grown_together_equal_those_grown_alone():
+    rng = np.random.default_rng(9)
+    many = [data(n, n, 4) for n in (1, 2, 3, 7, 19, 30)]
+    many += [(rng.integers(0, 3, (n, 4)).astype(float), rng.integers(0, 4, n).astype(float)) for n in (2, 8, 25)]
+    for (X, y), found in zip(many, forest.fit_forests(many, 40), strict=True):
+        alone = forest.fit_forest(X, y, 40)
+        for name in ("tree_offsets", "feature", "threshold", "left", "right"):
+            assert np.array_equal(getattr(found, name), getattr(alone, name))
+        assert np.allclose(found.value, alone.value, rtol=1e-12) and np.allclose(found.gain, alone.gain)
+
+
+def test_numbers_for_ties_are_the_same_whether_kept_or_drawn_anew(monkeypatch):
+    X, y = np.random.default_rng(10).integers(0, 3, (30, 3)).astype(float), data(10, 30)[1]
+    kept = forest.fit_forest(X, y, 30)
+    monkeypatch.setattr(forest, "KEPT_NUMBERS", 100)
+    assert np.array_equal(forest.fit_forest(X, y, 30).threshold, kept.threshold)
+
+
+@pytest.mark.parametrize("limit", [models.ROWS_TOGETHER, 10])
+def test_folds_of_an_entity_meet_in_one_task_and_keep_their_own_forests(spark, monkeypatch, limit):
+    monkeypatch.setattr(models, "ROWS_TOGETHER", limit)
+    rows, _ = per_entity_rows(spark)
+    folds = [(*r[:4], "train" if i % 25 < 10 + 5 * (fold or 0) else "test", fold) for fold in (None, 1) for i, r in enumerate(rows)]
+    df = spark.createDataFrame(folds, "entity string, period int, features array<double>, label double, role string, fold int")
+    found = models.fit_and_predict(df, ("entity", "fold"), 10).withColumn("task", F.spark_partition_id()).collect()
+    assert len({(r.entity, r.task) for r in found}) == 3
+    for entity, fold in {(r.entity, r.fold) for r in found}:
+        own = [r for r in folds if r[0] == entity and r[5] == fold]
+        train, test = ([r for r in own if r[4] == part] for part in ("train", "test"))
+        fitted = forest.fit_forest(np.array([r[2] for r in train]), np.array([r[3] for r in train]), 10, models.SEED)
+        got = {r.period: (r.prediction, r.n_train) for r in found if (r.entity, r.fold) == (entity, fold)}
+        assert [got[r[1]][0] for r in test] == pytest.approx(list(forest.predict(fitted, np.array([r[2] for r in test]))))
+        assert len(got) == len(test) and {n for _, n in got.values()} == {len(train)}
