@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from panelwright.operators import records
 from panelwright.plans.buckets import Store
-from panelwright.plans.merge import new_version_path
 from panelwright.sources.tables import SCHEMAS
 
 
@@ -109,8 +108,8 @@ def run_to_table(query_df: DataFrame, checkpoint: str, table: str, key: list[str
     """Run a streaming aggregate, upserting each micro-batch into a keyed table.
 
     A batch rewrites only the buckets that hold its keys (see
-    :mod:`panelwright.plans.buckets`): the stored rows not in the batch plus the
-    batch's rows.  Each batch publishes its own version, so one that is replayed
+    :mod:`panelwright.plans.buckets`): its own rows, and beside them the stored
+    rows whose keys it lacks.  Each batch publishes its own version, so one that is replayed
     after a failure finds its version and is skipped.  ``partitions`` is the number of
     state partitions of a new stream; a resumed one keeps the number in its checkpoint.
     """
@@ -118,14 +117,11 @@ def run_to_table(query_df: DataFrame, checkpoint: str, table: str, key: list[str
         store = Store(batch.sparkSession, table, {"rows": key})
         if store.version > batch_id:
             return
-        # Written once: the batch is used several times, and its aggregate must not run again.
-        landed = new_version_path(f"{table}/batch", batch_id + 1)
-        batch.write.parquet(landed)
-        batch = batch.sparkSession.read.schema(batch.schema).parquet(landed)
-        touched = store.touched("rows", batch)
-        if touched:
-            kept = store.read("rows", batch.schema, touched).join(batch.select(*key), key, "left_anti")
-            store.replace("rows", kept.select(*batch.columns).unionByName(batch), touched)
+        # The batch is used once, as its aggregate must not run again; what follows reads the written rows.
+        landed = store.replace("rows", batch)
+        stored = [b for b in store.touched("rows") if ("rows", b) in store.folders]
+        if stored:
+            store.keep("rows", store.read("rows", batch.schema, stored).join(landed.select(*key), key, "left_anti"))
         store.publish(batch_id + 1)
 
     writer = query_df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(upsert)
