stream_late_revisions: use a first batch once and hold less between steps

Symptom: Every batch was cached in full twice, with the rank of each record's run, and once only to find which stored winners to read.
Evidence: Over 5.8 million records, computing and caching the batch took 34 s of CPU and caching it again behind the running winners 25 s; a new table has no stored winners to look for.
Fix: A batch is cached and searched for its buckets only when winners are stored, and before ranks are added. What the winners and the counts share is cut to late records and each key's last one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1280 -> 924 s, shuffle 5.35 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 25.91 -> 6.47 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6740 -> 4626 s, shuffle 34.14 -> 31.86 GB, spill 27.15 -> 22.64 GB, read 127.64 -> 38.90 GB, longest task 51 -> 60 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 1099 -> 719 s, shuffle 3.70 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 18.46 -> 5.11 GB, longest task 37 -> 25 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -46,27 +46,31 @@ def winners_around(ranked: DataFrame) -> DataFrame:
 
 def apply_batch(batch: DataFrame, runs: DataFrame, store: Store, version: int) -> None:
     """Add a batch's late records to the counts and carry its winners on."""
-    ranked = vintage.with_run_rank(batch, runs.select("run_id", "started_at")).drop("started_at").persist()
-    touched = store.touched("winners", ranked)
-    if touched:
-        state = ranked.drop("loaded_at", "late").schema
-        stored = store.read("winners", state, touched)
-        rows = ranked.unionByName(stored, allowMissingColumns=True)
-        seen = winners_around(rows).persist()
-        winners = seen.where("is_last").select(*vintage.PANEL_KEY, *[F.col(f"after.{c}").alias(c) for c in ("value", "run_id", "obs_id", "rank")])
-        store.replace("winners", winners.select(*state.names), touched)
-        late = seen.where("late").groupBy("run_id").agg(
-            F.count("*").alias("n_late"), F.count_if(F.col("before").isNull()).alias("n_new"),
-            F.count_if(F.col("before").isNotNull() & ~F.col("before.value").eqNullSafe(F.col("after.value"))).alias("n_revised"),
-        ).persist()
-        counted = store.touched("counts", late)
-        if counted:
-            both = store.read("counts", COUNTS, counted).unionByName(late)
-            store.replace("counts", both.groupBy("run_id").agg(*[F.sum(c).alias(c) for c in ("n_late", "n_new", "n_revised")]), counted)
-        late.unpersist()
-        seen.unpersist()
+    touched = None
+    if store.folders:
+        # The batch names the stored winners to read before it meets them; a new store has none.
+        batch.persist()
+        touched = store.touched("winners", batch)
+    ranked = vintage.with_run_rank(batch, runs.select("run_id", "started_at")).drop("started_at")
+    state = ranked.drop("loaded_at", "late").schema
+    rows = ranked.unionByName(store.read("winners", state, touched), allowMissingColumns=True)
+    # Both steps below share this, so it holds no other rows and columns than they need.
+    seen = winners_around(rows).where("is_last or late").select(
+        *vintage.PANEL_KEY, "after", "is_last", "late", F.col("run_id").alias("late_run"), F.col("before").isNull().alias("is_new"),
+        (F.col("before").isNotNull() & ~F.col("before.value").eqNullSafe(F.col("after.value"))).alias("is_revised"),
+    ).persist()
+    winners = seen.where("is_last").select(*vintage.PANEL_KEY, *[F.col(f"after.{c}").alias(c) for c in ("value", "run_id", "obs_id", "rank")])
+    store.replace("winners", winners.select(*state.names), touched)
+    late = seen.where("late").groupBy(F.col("late_run").alias("run_id")).agg(
+        F.count("*").alias("n_late"), F.count_if("is_new").alias("n_new"), F.count_if("is_revised").alias("n_revised")
+    ).persist()
+    counted = store.touched("counts", late)
+    if counted:
+        both = store.read("counts", COUNTS, counted).unionByName(late)
+        store.replace("counts", both.groupBy("run_id").agg(*[F.sum(c).alias(c) for c in ("n_late", "n_new", "n_revised")]), counted)
     store.publish(version)
-    ranked.unpersist()
+    for held in (late, seen, batch):
+        held.unpersist()
 
 
 def count_late_revisions(stream: DataFrame, runs: DataFrame, out: str) -> DataFrame:

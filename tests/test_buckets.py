@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -95,3 +96,28 @@ def test_late_revisions(spark, data_root, folder, batches):
     want = late_revisions(valid, read_table(spark, data, "fetch_runs").collect())
     assert {r.run_id: (r.n_late, r.n_new, r.n_revised) for r in got.collect()} == want
     assert sum(x[1] + x[2] for x in want.values()) > 0
+
+
+def test_late_revisions_hold_only_what_both_steps_need(spark, folder, monkeypatch):
+    from panelwright.streaming import revisions
+
+    schema = "entity string, indicator_code string, period int, value double, run_id long, obs_id long, loaded_at timestamp_ntz, late boolean"
+    hour = lambda h: dt.datetime(2024, 5, 1, h)
+    runs = spark.createDataFrame([(1, hour(0)), (2, hour(1))], "run_id long, started_at timestamp_ntz")
+    first = [
+        ("A", "x", 2000, 1.0, 1, 1, hour(2), False), ("A", "x", 2000, None, 2, 2, hour(3), True), ("A", "x", 2000, 5.0, 2, 3, hour(4), False),
+        ("B", "x", 2000, None, 1, 4, hour(2), True), ("B", "x", 2000, None, 2, 5, None, None), ("C", "x", 2000, 1.0, 7, 6, hour(2), False),
+    ]
+    second = [("C", "x", 2000, 2.0, 1, 7, hour(5), True), ("A", "x", 2000, 9.0, 1, 8, hour(5), True)]
+    held, frame = [], type(runs)
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: held.append(self.count()) or persist(self, *level))
+    for number, rows in enumerate([first, second, []], 1):
+        store = Store(spark, folder, revisions.KEYS)
+        revisions.apply_batch(spark.createDataFrame(rows, schema), runs, store, number)
+        if number == 1:
+            # The last record of each of three keys and one late record before it; then the counts of two runs.
+            assert held == [4, 2]
+    # A record without landing time comes first, and a run outside the register ranks lowest.
+    assert {tuple(r) for r in revisions.read_counts(spark, folder).collect()} == {(1, 3, 0, 1), (2, 1, 0, 1)}
+    assert len({r.entity for r in Store(spark, folder, revisions.KEYS).read("winners", "entity string").collect()}) == 3
