@@ -15,28 +15,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.operators.features import diff_column
 from panelwright.operators.reports import in_global_order
+from panelwright.session import fresh_path
 
 BLOCK_ROWS = 1_000_000
 
 
+def first_known(column: str, order: str) -> Column:
+    """The first value of ``column`` that is not null, in the order of ``order``."""
+    return F.min_by(column, F.when(F.col(column).isNotNull(), F.col(order)))
+
+
 def block_starts(placed: DataFrame, columns: Sequence[str], lags: int, block_rows: int) -> DataFrame:
-    """For each block, the last values known before its first copied row: ``block, carried_<c>``."""
+    """For each block, the last values known before its first copied row, its own first ones, and its size.
+
+    Columns: ``block, size, first_<c>, carried_<c>``.
+    """
     def last_known(column, where):
         return F.max_by(column, F.when(F.col(column).isNotNull() & where, F.col("place")))
 
     inner = F.col("place") % block_rows < block_rows - lags
     ends = placed.groupBy(F.floor(F.col("place") / block_rows).alias("block")).agg(
+        F.count("*").alias("size"), *[first_known(c, "place").alias(f"first_{c}") for c in columns],
         *[last_known(c, F.lit(True)).alias(f"all_{c}") for c in columns], *[last_known(c, inner).alias(f"inner_{c}") for c in columns]
     )
     # One row for each block: the only ordering over the whole series.
     blocks = Window.orderBy("block")
     earlier = blocks.rowsBetween(Window.unboundedPreceding, -2)
-    return ends.select("block", *[
+    return ends.select("block", "size", *[f"first_{c}" for c in columns], *[
         F.coalesce(F.lag(f"inner_{c}").over(blocks), F.last(f"all_{c}", ignorenulls=True).over(earlier)).alias(f"carried_{c}") for c in columns
     ])
 
@@ -52,13 +62,17 @@ def long_series_features(
     if block_rows <= lags:
         raise ValueError("a block must be longer than the lags")
     placed = in_global_order(series.select(order, *columns), order)
-    firsts = placed.agg(F.count("*").alias("n"), *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col("place"))).alias(c) for c in columns]).first()
+    # One row for each block, written because it answers for the whole series and then joins every row.
+    path = fresh_path(placed.sparkSession, "blocks")
+    block_starts(placed, columns, lags, block_rows).write.parquet(path)
+    starts = placed.sparkSession.read.parquet(path)
+    firsts = starts.agg(F.sum("size").alias("n"), *[first_known(f"first_{c}", "block").alias(c) for c in columns]).first()
     n = max(0, firsts["n"] - lags) if all(firsts[c] is not None for c in columns) else 0
 
     home = F.floor(F.col("place") / block_rows)
     copied = F.col("place") % block_rows >= block_rows - lags
     rows = placed.withColumn("block", F.explode(F.when(copied, F.array(home, home + 1)).otherwise(F.array(home))))
-    rows = rows.join(block_starts(placed, columns, lags, block_rows), "block")
+    rows = rows.join(starts.select("block", *[f"carried_{c}" for c in columns]), "block")
 
     block = Window.partitionBy("block").orderBy("place")
     so_far = block.rowsBetween(Window.unboundedPreceding, 0)

@@ -54,3 +54,12 @@ def test_landed_records_as_one_series(spark, data_root):
     got = {r.obs_id: r.asDict() for r in jobs.long_series_features(spark, data).collect()}
     assert len(got) == obs.count() - 3
     assert {k: v | {"period": k} for k, v in got.items()} == {k: v | {"obs_id": k} for k, v in want.items()}
+
+
+def test_sorted_rows_are_read_once_for_the_features(spark):
+    series = spark.createDataFrame([(3, None, 1.0), (1, 2.0, None), (2, None, None), (5, 4.0, 3.0), (4, None, None)], "period int, inflation double, gdp_growth double")
+    rows, n = long_series.long_series_features(series, "period", CORE, 3, 4)
+    relations = [x for x in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Relation [" in x]
+    assert sum("_at#" in x for x in relations) == 1
+    assert n == 2 and [(r.period, r.inflation, r.gdp_growth, r.gdp_growth_lag3) for r in rows.orderBy("pos").collect()] == [(4, 2.0, 1.0, 1.0), (5, 4.0, 3.0, 1.0)]
+    assert long_series.long_series_features(series.withColumn("inflation", F.lit(None).cast("double")), "period", CORE, 3, 4)[1] == 0
